@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.functions.parsing import month_key, parse_timestamp, parse_year
+from pedalflow.functions.parsing import month_key as month_of_file
+from pedalflow.functions.parsing import parse_timestamp, parse_year
 from pedalflow.functions.rider import rider_age as age_of
 from pedalflow.functions.rider import rider_generation as generation_of
 from pedalflow.functions.timeslots import hour_slot as slot_of
@@ -292,7 +293,7 @@ FROM trip_rows
 def month_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The file name of every raw row and the month key it gives."""
     rows = trip_rows(spark, tables_dir)
-    return rows.select(SOURCE_FILE, month_key(F.col(SOURCE_FILE)).alias(MONTH))
+    return rows.select(SOURCE_FILE, month_of_file(F.col(SOURCE_FILE)).alias(MONTH))
 
 
 MONTH_KEY_SQL = f"SELECT source_file, {MONTH_SQL} AS year_month FROM trip_rows"
@@ -407,12 +408,12 @@ WITH k AS (
   SELECT DISTINCT * FROM trip_rows WHERE {KEPT_SQL}
 ), t AS (
   SELECT {_int('bikeid')} AS bike_id, {MONTH_SQL} AS year_month, {_ts('starttime')} AS s,
-         {_ts('stoptime')} AS e, {_int('start_station_id')} AS f, {_int('end_station_id')} AS o
+         {_ts('stoptime')} AS e, {_int('start_station_id')} AS f, {_int('end_station_id')} AS o, source_file AS fl
   FROM k
 ), l AS (
-  SELECT *, lag(o) OVER (PARTITION BY bike_id ORDER BY s, e, f NULLS FIRST, o NULLS FIRST) AS prev_o
+  SELECT *, lag(o) OVER (PARTITION BY bike_id ORDER BY s, e, f NULLS FIRST, o NULLS FIRST, fl) AS prev_o
   FROM t WHERE bike_id IS NOT NULL
 )
-SELECT bike_id, year_month, count(*)::BIGINT AS trips, count_if(f <> prev_o)::BIGINT AS relocations
+SELECT bike_id, year_month, count(*)::BIGINT AS trips, count_if(coalesce(f <> prev_o, false))::BIGINT AS relocations
 FROM l GROUP BY bike_id, year_month
 """
