@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pedalflow.functions.geo import EARTH_RADIUS_KM, trip_distance
@@ -213,3 +213,29 @@ def split_rejected(raw: DataFrame, max_duration: int = MAX_DURATION_SECONDS) ->
     kept = tagged.where(F.col("reason").isNull()).drop("reason")
     rejected = tagged.where(F.col("reason").isNotNull())
     return kept, rejected
+
+
+def quarantine(raw: DataFrame, path: str, max_duration: int = MAX_DURATION_SECONDS) -> dict[str, int]:
+    """Write the rejected raw rows with their reason to ``path``, partitioned by file month.
+
+    Returns the counts of input, kept and rejected rows, observed in the same
+    pass that writes the quarantine, so the raw rows are scanned once.
+    """
+    renamed = with_month_key(normalize_columns(raw))
+    back = {new: old for old, new in TRIP_ROW_RENAMES.items() if old in raw.columns}
+    tagged = renamed.withColumn("reason", rejection_reason(max_duration)).withColumnsRenamed(back)
+    seen = Observation("quarantine")
+    observed = tagged.observe(
+        seen,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("reason").isNull()).alias("kept"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+    )
+    rejected = observed.where(F.col("reason").isNotNull())
+    (
+        rejected.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
+    return {k: int(v) for k, v in seen.get.items()}

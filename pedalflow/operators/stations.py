@@ -109,3 +109,14 @@ def round_trip_share(trips: DataFrame) -> DataFrame:
         )
         .withColumn("pct", F.try_divide(F.col("round_trips"), F.col("trips")) * 100)
     )
+
+
+def merge_name_counts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored and new ``(station_id, year_month, station_name, uses)`` counts added by key.
+
+    Keys only in the stored counts keep their value, so stations absent from
+    the new data keep their history; a month present in both adds up.
+    """
+    cols = ["station_id", MONTH, "station_name", "uses"]
+    both = stored.select(*cols).unionByName(fresh.select(*cols))
+    return both.groupBy("station_id", MONTH, "station_name").agg(F.sum("uses").alias("uses"))
