@@ -272,3 +272,52 @@ SELECT c.station_id, p.station_name, min(year_month) AS first_month, max(year_mo
 FROM c JOIN p ON c.station_id = p.station_id AND p.k = 1
 GROUP BY c.station_id, p.station_name
 """
+
+
+# Months read back from the stored final trips; the last one is not stored.
+SCANNED_TRIP_MONTHS = ["201406", "201512", "201699"]
+
+
+def scan_final_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the final trips by month, then read back only the partitions of three months.
+
+    The month filter prunes partitions, so files of other months are never
+    opened; a month that is not stored adds no rows and no error.
+    """
+    path = work_dir(spark, "final-trips")
+    store.write_months(final_trips(spark, tables_dir), path)
+    return store.read_months(spark, path, FINAL_TRIPS_SCHEMA, SCANNED_TRIP_MONTHS)
+
+
+SCAN_FINAL_TRIPS_SQL = f"""
+SELECT * FROM final_trips WHERE year_month IN ({", ".join(f"'{m}'" for m in SCANNED_TRIP_MONTHS)})
+"""
+
+
+def month_range(first: str, last: str) -> list[str]:
+    """Every ``yyyymm`` key from ``first`` to ``last``, both included."""
+    y, m = int(first[:4]), int(first[4:])
+    out = []
+    while f"{y:04d}{m:02d}" <= last:
+        out.append(f"{y:04d}{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+# Months of indicator rows read back from the store.
+SCANNED_KPI_MONTHS = month_range("201201", "201303")
+
+
+def read_stored_kpis(spark: SparkSession, tables_dir: str, months: list[str]) -> DataFrame:
+    """Store the indicator history by month, then read ``months``, failing on any missing one."""
+    path = work_dir(spark, "monthly-kpis")
+    store.write_months(kpi_history(spark, tables_dir), path)
+    return store.read_months_checked(spark, path, KPI_TEXT_SCHEMA, months)
+
+
+def scan_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored indicator rows of January 2012 to March 2013; a missing month is an error."""
+    return read_stored_kpis(spark, tables_dir, SCANNED_KPI_MONTHS)
+
+
+SCAN_MONTHLY_KPIS_SQL = "SELECT * FROM kpi_history WHERE year_month BETWEEN '201201' AND '201303'"

@@ -28,6 +28,8 @@ PAIRS = {
     "missing_kpi_months": (S.missing_kpi_months, S.MISSING_KPI_MONTHS_SQL),
     "quarantine_rejected_trips": (S.quarantine_rejected_trips, S.QUARANTINE_REJECTED_TRIPS_SQL),
     "station_dimension_upsert": (S.station_dimension_upsert, S.STATION_DIMENSION_UPSERT_SQL),
+    "scan_final_trips": (S.scan_final_trips, S.SCAN_FINAL_TRIPS_SQL),
+    "scan_monthly_kpis": (S.scan_monthly_kpis, S.SCAN_MONTHLY_KPIS_SQL),
 }
 
 
@@ -70,3 +72,15 @@ def test_missing_month_fails_the_report(spark, small):
     with pytest.raises(store.MissingMonthsError) as err:
         S.report_of_months(spark, path, ["201201", "201304"], work_dir(spark, "report"))
     assert err.value.months == ["201304"]
+
+
+@pytest.mark.parametrize("table_set", ["small", "odd"])
+def test_reading_a_missing_kpi_month_fails_naming_it(spark, request, table_set):
+    tables_dir = request.getfixturevalue(table_set)
+    with pytest.raises(store.MissingMonthsError, match="201304"):
+        S.read_stored_kpis(spark, tables_dir, [*S.SCANNED_KPI_MONTHS, "201304"])
+
+
+def test_month_range_crosses_years():
+    assert S.month_range("201211", "201302") == ["201211", "201212", "201301", "201302"]
+    assert len(S.SCANNED_KPI_MONTHS) == 15
