@@ -159,6 +159,18 @@ def filter_valid(enriched: DataFrame, strict: bool = False) -> DataFrame:
     return enriched.where(valid_trip(strict))
 
 
+def times_known() -> Column:
+    """The lenient validity filter as it acts on trips enriched by :func:`enrich_trips`.
+
+    There the four slot flags are -1 together exactly when the start or end
+    time did not parse, and age and generation are never NULL; so the
+    lenient predicate keeps a trip exactly when both times parsed. Stated
+    this way, the filter reads two parsed times instead of repeating every
+    flag, age and generation expression inside the pushed-down predicate.
+    """
+    return F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+
+
 def project_final(trips: DataFrame) -> DataFrame:
     """Keep the final trip layout: timestamps, coordinates, user type and birth year go."""
     return trips.select(*[c for c in FINAL_COLUMNS if c in trips.columns])
@@ -179,8 +191,9 @@ def clean_trips(
     trips = with_month_key(normalize_columns(raw))
     trips = filter_duration(drop_incomplete(trips), max_duration)
     trips = with_trip_distance(parse_trips(trips), radius_km)
-    trips = filter_valid(enrich_trips(trips, as_of_year), strict)
-    return project_final(trips)
+    if strict:
+        return project_final(filter_valid(enrich_trips(trips, as_of_year), strict=True))
+    return project_final(enrich_trips(trips.where(times_known()), as_of_year))
 
 
 def kept_trip(max_duration: int = MAX_DURATION_SECONDS) -> Column:
