@@ -17,7 +17,7 @@ from pedalflow.schemas import KPI_COLUMNS, KPI_LIST_COLUMNS, MONTH
 
 def render_kpi_lists(rows: DataFrame) -> DataFrame:
     """Typed indicator rows with every list column rendered as Python-literal text."""
-    out = [render_pairs(F.col(c)).alias(c) if c in KPI_LIST_COLUMNS else F.col(c) for c in KPI_COLUMNS]
+    out = [render_pairs(F.col(c), c).alias(c) if c in KPI_LIST_COLUMNS else F.col(c) for c in KPI_COLUMNS]
     return rows.select(*out)
 
 
