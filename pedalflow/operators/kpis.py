@@ -75,47 +75,33 @@ def month_list(spark: SparkSession, months: list[str]) -> DataFrame:
     return spark.createDataFrame([(m,) for m in months], T.StructType([T.StructField(MONTH, T.StringType())]))
 
 
-def monthly_kpis(trips: DataFrame, months: list[str] | DataFrame | None = None) -> DataFrame:
-    """The ten-column indicator row of every month, from final trips.
-
-    ``months`` defaults to the months present in ``trips``; a listed month
-    without trips gets ``0``, ``0.0`` and empty lists. Rankings break ties by
-    ascending key and label stations with their smallest name.
-    """
-    if months is not None and not isinstance(months, DataFrame):
-        wanted = sorted(set(months))
-        trips = trips.where(F.col(MONTH).isin(wanted))
-        frame = month_list(trips.sparkSession, wanted)
-    base = monthly_aggregates(trips)
+def _month_frame(trips: DataFrame, base: DataFrame, months: list[str] | DataFrame | None) -> DataFrame:
     if months is None:
-        frame = base.select(MONTH)
-    elif isinstance(months, DataFrame):
-        frame = months.select(MONTH).distinct()
+        return base.select(MONTH)
+    if isinstance(months, DataFrame):
+        return months.select(MONTH).distinct()
+    return month_list(trips.sparkSession, sorted(set(months)))
 
-    lists = [
-        rankings.pack_ranking(rankings.top_ages(trips), {"age": "age", "trips": "trips"}, "age_share"),
-        rankings.pack_ranking(
-            rankings.generation_ranking(trips),
-            {"generation": "generation", "trips": "trips"},
-            "generation_share",
-        ),
-        rankings.pack_ranking(
-            rankings.top_bikes(trips), {"bike_id": "bike_id", "trips": "trips"}, "top_used_bikes"
-        ),
-        rankings.pack_ranking(
-            rankings.top_stations(trips, "start"),
-            {"name": "station_name", "trips": "trips"},
-            "top_start_stations",
-        ),
+
+def _packed_rankings(ranked: dict[str, DataFrame]) -> list[DataFrame]:
+    """The five ranking lists, one row per month each, from ranked keys per list."""
+    station = {"name": "station_name", "trips": "trips"}
+    return [
+        rankings.pack_ranking(ranked["age"], {"age": "age", "trips": "trips"}, "age_share"),
         rankings.pack_ranking(
-            rankings.top_stations(trips, "end"),
-            {"name": "station_name", "trips": "trips"},
-            "top_end_stations",
+            ranked["generation"], {"generation": "generation", "trips": "trips"}, "generation_share"
         ),
+        rankings.pack_ranking(ranked["bike"], {"bike_id": "bike_id", "trips": "trips"}, "top_used_bikes"),
+        rankings.pack_ranking(ranked["start"], station, "top_start_stations"),
+        rankings.pack_ranking(ranked["end"], station, "top_end_stations"),
     ]
+
+
+def _assemble(frame: DataFrame, base: DataFrame, packed: list[DataFrame]) -> DataFrame:
+    """Join the scalar aggregates and the packed lists onto the month frame."""
     joined = frame.join(base, MONTH, "left")
-    for packed in lists:
-        joined = joined.join(packed, MONTH, "left")
+    for lists in packed:
+        joined = joined.join(lists, MONTH, "left")
 
     def listed(name: str) -> Column:
         return F.coalesce(F.col(name), F.array().cast(KPI_LIST_TYPES[name])).alias(name)
@@ -133,6 +119,123 @@ def monthly_kpis(trips: DataFrame, months: list[str] | DataFrame | None = None)
     return out.select(*KPI_COLUMNS)
 
 
+def monthly_kpis(trips: DataFrame, months: list[str] | DataFrame | None = None) -> DataFrame:
+    """The ten-column indicator row of every month, from final trips.
+
+    ``months`` defaults to the months present in ``trips``; a listed month
+    without trips gets ``0``, ``0.0`` and empty lists. Rankings break ties by
+    ascending key and label stations with their smallest name.
+    """
+    if months is not None and not isinstance(months, DataFrame):
+        trips = trips.where(F.col(MONTH).isin(sorted(set(months))))
+    base = monthly_aggregates(trips)
+    frame = _month_frame(trips, base, months)
+    ranked = {
+        "age": rankings.top_ages(trips),
+        "generation": rankings.generation_ranking(trips),
+        "bike": rankings.top_bikes(trips),
+        "start": rankings.top_stations(trips, "start"),
+        "end": rankings.top_stations(trips, "end"),
+    }
+    return _assemble(frame, base, _packed_rankings(ranked))
+
+
+# Mergeable partial counts ---------------------------------------------------------
+
+# Parts of the partial-count table: the scalar sums and one part per ranked key.
+RANKED_PARTS = {
+    "age": ("age", None),
+    "generation": ("generation", None),
+    "bike": ("bike_id", None),
+    "start": ("start_station_id", "start_station_name"),
+    "end": ("end_station_id", "end_station_name"),
+}
+BASE_PART = "base"
+PARTIAL_SUMS = ["duration_sum", "distance_sum", "m", "w", "d", "slot_0", "slot_1", "slot_2", "slot_3"]
+
+PARTIALS_SCHEMA = T.StructType(
+    [
+        T.StructField("part", T.StringType()),
+        T.StructField("key", T.IntegerType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("trips", T.LongType()),
+        T.StructField("duration_sum", T.LongType()),
+        T.StructField("distance_sum", T.DoubleType()),
+    ]
+    + [T.StructField(c, T.LongType()) for c in PARTIAL_SUMS[2:]]
+    + [T.StructField(MONTH, T.StringType())]
+)
+
+
+def partial_counts(trips: DataFrame) -> DataFrame:
+    """Per month, counts from which :func:`kpis_from_partials` rebuilds the indicator rows.
+
+    One ``base`` row per month holds the trip count, the duration and
+    distance sums and the gender and slot counts; one row per month, part and
+    key holds the trips of that age, generation, bike or station (with the
+    station's smallest name). Partial counts of disjoint sets of trips add up
+    to those of their union, so a stream can store them per micro-batch and
+    merge only the months a batch touched. Their size is the number of
+    distinct keys per month, not the number of trips.
+    """
+    nulls = {c: F.lit(None).cast(f.dataType) for c, f in zip(PARTIALS_SCHEMA.names, PARTIALS_SCHEMA.fields)}
+    base_aggs = {
+        "trips": F.count(F.lit(1)),
+        "duration_sum": F.sum(F.col("trip_duration").cast("bigint")),
+        "distance_sum": F.sum(F.col("trip_distance").cast("double")),
+        **{label: F.count_if(F.col("gender") == code) for label, code in GENDER_LABELS},
+        **{f"slot_{i}": F.count_if(F.col(flag) == 1) for i, flag in enumerate(SLOT_FLAGS)},
+    }
+    parts = [
+        trips.groupBy(MONTH)
+        .agg(*[e.alias(n) for n, e in base_aggs.items()])
+        .select(*[
+            F.lit(BASE_PART).alias("part") if c == "part" else F.col(c) if c in base_aggs or c == MONTH
+            else nulls[c].alias(c)
+            for c in PARTIALS_SCHEMA.names
+        ])
+    ]
+    for part, (key, name) in RANKED_PARTS.items():
+        aggs = [F.count(F.lit(1)).alias("trips")]
+        aggs.append((F.min(name) if name else F.lit(None).cast("string")).alias("name"))
+        counted = trips.groupBy(MONTH, F.col(key).cast("int").alias("key")).agg(*aggs)
+        parts.append(counted.select(*[
+            F.lit(part).alias("part") if c == "part" else F.col(c) if c in ("key", "name", "trips", MONTH)
+            else nulls[c].alias(c)
+            for c in PARTIALS_SCHEMA.names
+        ]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def kpis_from_partials(partials: DataFrame, months: list[str] | DataFrame | None = None) -> DataFrame:
+    """Indicator rows from partial counts, equal to :func:`monthly_kpis` over the same trips."""
+    base_rows = partials.where(F.col("part") == BASE_PART)
+    sums = base_rows.groupBy(MONTH).agg(
+        F.sum("trips").alias("trips"), *[F.sum(c).alias(c) for c in PARTIAL_SUMS]
+    )
+    base = sums.select(
+        MONTH,
+        "trips",
+        (F.col("duration_sum") / F.col("trips")).alias("mean_duration"),
+        (F.col("distance_sum") / F.col("trips")).alias("mean_distance"),
+        *[F.col(c) for c in PARTIAL_SUMS[2:]],
+    )
+    frame = _month_frame(partials, base, months)
+    merged = (
+        partials.where(F.col("part") != BASE_PART)
+        .groupBy(MONTH, "part", "key")
+        .agg(F.sum("trips").alias("trips"), F.min("name").alias("station_name"))
+    )
+    ranked = {}
+    for part, (key, _) in RANKED_PARTS.items():
+        counted = merged.where(F.col("part") == part).select(
+            MONTH, F.col("key").alias(key), "trips", "station_name"
+        )
+        k = None if part == "generation" else rankings.TOP_K
+        ranked[part] = rankings.rank_counted(counted, key, k, ["station_name"])
+    return _assemble(frame, base, _packed_rankings(ranked))
+
+
 def combine_kpis(frames: list[DataFrame]) -> DataFrame:
     """UNION ALL of indicator frames by column name; duplicates stay, no order.
 

@@ -39,11 +39,19 @@ def rank_keys(
     keys = [keys] if isinstance(keys, str) else list(keys)
     extra = [expr.alias(name) for name, expr in (names or {}).items()]
     counted = trips.groupBy(MONTH, *keys).agg(F.count(F.lit(1)).alias("trips"), *extra)
+    return rank_counted(counted, keys, k, list((names or {}).keys()))
+
+
+def rank_counted(
+    counted: DataFrame, keys: str | list[str], k: int | None = TOP_K, extra: list[str] | None = None
+) -> DataFrame:
+    """Rank keys already counted per month (``year_month``, keys, ``trips``, extra columns)."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
     window = Window.partitionBy(MONTH).orderBy(*_order(keys))
     ranked = counted.withColumn("rank", F.row_number().over(window))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
-    return ranked.select(MONTH, "rank", *keys, "trips", *(names or {}).keys())
+    return ranked.select(MONTH, "rank", *keys, "trips", *(extra or []))
 
 
 def top_ages(trips: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -12,10 +12,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import spark_rows
+from oracle import close, spark_rows
 from pedalflow.operators import cleaning as C
 from pedalflow.operators import kpis
 from pedalflow.plans.cleaning import trip_rows
+from pedalflow.plans.indicators import final_trips
 from pedalflow.schemas import RAW_HEADERS, SOURCE_FILE
 from pedalflow.streaming import trips as S
 from pedalflow.streaming.batches import write_batch
@@ -35,6 +36,13 @@ def same_rows(a, b):
     assert sorted(spark_rows(a), key=repr) == sorted(spark_rows(b), key=repr)
 
 
+def assert_same_rows_df(a, b):
+    got, want = sorted(spark_rows(a), key=repr), sorted(spark_rows(b), key=repr)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert close(g, w), (g, w)
+
+
 @pytest.mark.parametrize("table_set", ["small", "odd"])
 def test_clean_stream_equals_batch_cleaning(spark, request, scratch_dir, table_set):
     rows = trip_rows(spark, request.getfixturevalue(table_set))
@@ -49,13 +57,15 @@ def test_clean_stream_equals_batch_cleaning(spark, request, scratch_dir, table_s
 @pytest.mark.parametrize("table_set", ["small", "odd"])
 def test_kpi_stream_equals_batch_indicators(spark, request, scratch_dir, table_set):
     rows = trip_rows(spark, request.getfixturevalue(table_set))
-    final, kpi = os.path.join(scratch_dir, "final"), os.path.join(scratch_dir, "kpis")
+    partials, kpi = os.path.join(scratch_dir, "partials"), os.path.join(scratch_dir, "kpis")
     checkpoint = os.path.join(scratch_dir, "ck")
     feed_in_two_rounds(
         spark, rows, os.path.join(scratch_dir, "in"),
-        lambda s: S.start_monthly_kpis(s, final, kpi, checkpoint, AS_OF_YEAR, available_now=True),
+        lambda s: S.start_monthly_kpis(s, partials, kpi, checkpoint, AS_OF_YEAR, available_now=True),
+    )
+    assert_same_rows_df(
+        S.read_monthly_kpis(spark, kpi), kpis.monthly_kpis(C.clean_trips(rows, as_of_year=AS_OF_YEAR))
     )
-    same_rows(S.read_monthly_kpis(spark, kpi), kpis.monthly_kpis(C.clean_trips(rows, as_of_year=AS_OF_YEAR)))
 
 
 @pytest.mark.parametrize("table_set", ["small", "odd"])
@@ -111,3 +121,13 @@ def test_export_stream_reads_each_file_once(spark, scratch_dir):
     run()
     got = S.read_ingested_trips(spark, sink).groupBy("source_file").count().collect()
     assert sorted(tuple(r) for r in got) == [("201901-tripdata.csv", 2), ("201902-tripdata.csv", 3)]
+
+
+@pytest.mark.parametrize("table_set", ["small", "odd"])
+def test_partial_counts_of_split_trips_merge_to_the_indicator_rows(spark, request, table_set):
+    trips = final_trips(spark, request.getfixturevalue(table_set))
+    halves = [trips.where(F.col("start_station_id") < 200), trips.where(~(F.col("start_station_id") < 200))]
+    rest = trips.where(F.col("start_station_id").isNull())
+    merged = kpis.partial_counts(halves[0]).unionByName(kpis.partial_counts(halves[1]))
+    merged = merged.unionByName(kpis.partial_counts(rest))
+    assert_same_rows_df(kpis.kpis_from_partials(merged), kpis.monthly_kpis(trips))
