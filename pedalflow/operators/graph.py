@@ -1,0 +1,109 @@
+"""PageRank over a weighted directed graph held as DataFrames.
+
+The rank vector is the fixed point of
+
+    r(b) = (1 - d) / N + d * (sum_a r(a) * w(a, b) / out(a) + dangling / N)
+
+where ``dangling`` is the rank held by nodes without out-edges. Because the
+dangling mass is spread uniformly, like the teleport term, the fixed point is
+proportional to the solution of the same iteration without the dangling term,
+
+    x(b) = (1 - d) / N + d * sum_a x(a) * w(a, b) / out(a),
+
+so the iteration needs no global sum per step: blocks of steps stay one lazy
+plan, and only a convergence check and the final normalisation bring a single
+number to the driver. Each step is a join of the edges with the current
+vector on the source node and a grouped sum on the target node (partial sums
+combine map-side); the edges are partitioned once by source, checkpointed and
+reused. Every block is checkpointed into the session's checkpoint folder, so
+the plan stays short and a lost executor recomputes at most one block, never
+the scan the edges came from.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pedalflow.session import checkpoint_root
+
+DAMPING = 0.85
+# Steps chained in one plan between checkpoints.
+BLOCK_STEPS = 10
+# Stop when the L1 change of the normalised vector over a block falls below this.
+TOLERANCE = 1e-13
+# The change shrinks at least by the damping factor per step, so this bound is
+# never reached for damping below 0.9; it guards against a non-finite input.
+MAX_STEPS = 2000
+
+
+def _ensure_checkpoint_dir(spark) -> None:
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+
+
+def weighted_edges(pairs: DataFrame, src: str, dst: str) -> DataFrame:
+    """Edges ``src``, ``dst`` with ``share`` = w(src, dst) / out(src), from one row per traversal.
+
+    Rows with either end NULL carry no edge. The traversals are counted with
+    a grouped count (partial counts combine map-side), so the result grows
+    with the number of distinct node pairs, not with the traversals.
+    """
+    edges = (
+        pairs.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+        .groupBy(F.col(src).alias("src"), F.col(dst).alias("dst"))
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+    out = edges.groupBy("src").agg(F.sum("w").alias("out"))
+    return edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("share"))
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """Rank of every node; ranks sum to one.
+
+    ``nodes`` has one row per node in column ``node``; ``edges`` has columns
+    ``src``, ``dst`` and ``share`` (the edge weight over the source's total
+    out-weight), with every endpoint present in ``nodes``.
+    """
+    spark = nodes.sparkSession
+    _ensure_checkpoint_dir(spark)
+    nodes = nodes.select("node").repartition("node").checkpoint()
+    n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("node"), F.lit(None).cast("double").alias("rank")).limit(0)
+    teleport = (1.0 - damping) / n
+    edges = edges.repartition("src").checkpoint()
+
+    def step(x: DataFrame) -> DataFrame:
+        inflow = (
+            edges.join(x.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("share") * F.col("x")).alias("inflow"))
+        )
+        return nodes.join(inflow, "node", "left").select(
+            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
+        )
+
+    def total(x: DataFrame) -> float:
+        return x.agg(F.sum("x")).first()[0]
+
+    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    x_total = 1.0
+    steps = 0
+    while True:
+        nxt = x
+        for _ in range(BLOCK_STEPS):
+            nxt = step(nxt)
+        nxt = nxt.checkpoint()
+        steps += BLOCK_STEPS
+        nxt_total = total(nxt)
+        change = (
+            nxt.join(x.withColumnRenamed("x", "prev"), "node")
+            .agg(F.sum(F.abs(F.col("x") / F.lit(nxt_total) - F.col("prev") / F.lit(x_total))))
+            .first()[0]
+        )
+        x, x_total = nxt, nxt_total
+        if change < TOLERANCE or steps >= MAX_STEPS:
+            break
+    return x.select("node", (F.col("x") / F.lit(x_total)).alias("rank"))

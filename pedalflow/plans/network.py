@@ -1,0 +1,29 @@
+"""The station network: stations as nodes, trips as weighted directed edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pedalflow.operators import graph
+from pedalflow.plans.indicators import final_trips
+
+
+def station_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every station in the directed trip graph of the final trips.
+
+    Every non-NULL station id on either side of a trip is a node; the edge
+    from a to b weighs the number of trips from a to b (round trips are
+    self-loops, repeated rows count). Damping 0.85; stations without
+    outgoing trips spread their rank over all stations.
+    """
+    trips = final_trips(spark, tables_dir).select("start_station_id", "end_station_id")
+    nodes = (
+        trips.select(F.col("start_station_id").alias("node"))
+        .union(trips.select(F.col("end_station_id").alias("node")))
+        .where(F.col("node").isNotNull())
+        .distinct()
+    )
+    edges = graph.weighted_edges(trips, "start_station_id", "end_station_id")
+    ranks = graph.pagerank(nodes, edges)
+    return ranks.select(F.col("node").alias("station_id"), "rank")
