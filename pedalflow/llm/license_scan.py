@@ -41,11 +41,12 @@ TEMPLATES = (
 )
 #: Every wording has one of these words; passages are sought around them.
 MARKERS = r"(?i)licen[cs]e|permission"
-BEFORE, AFTER = 400, 1600
+#: Characters on both sides of a marker in which a short wording is sought, and a long one.
+NEAR, FAR = 150, 1600
 #: Bytes that a licence must save at least.
-LEAST_SAVED = 3
+LEAST_SAVED = 5
 #: Wordings of up to so many words must stand unchanged; longer ones may differ in a tenth.
-EXACT_WORDS = 12
+EXACT_WORDS = 11
 
 _WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 
@@ -60,39 +61,42 @@ class Templates:
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES):
         import zstandard
 
-        self.plain = zstandard.ZstdCompressor(level=3)
-        self.known = []
+        self.plain = zstandard.ZstdCompressor(level=12)
+        self.known: dict[bool, list] = {False: [], True: []}
         for name, wording in templates:
             lower = " ".join(_words(wording))
-            held = zstandard.ZstdCompressionDict(f" {lower} ".encode().rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.known.append((name, lower, zstandard.ZstdCompressor(level=3, dict_data=held)))
+            long = lower.count(" ") >= EXACT_WORDS
+            usual = lower if long else f"this work is licensed under the {lower} released under the {lower}"
+            held = zstandard.ZstdCompressionDict(usual.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.known[long].append((name, lower, zstandard.ZstdCompressor(level=12, dict_data=held)))
 
-    def rank(self, passage: str) -> list[tuple[int, str, str]]:
-        """Licences by the bytes that their wording saves: saving, name and wording."""
+    def rank(self, passage: str, long: bool) -> list[tuple[int, str, str]]:
+        """Licences by the bytes that their long or short wordings save: saving, name and wording."""
         data = passage.encode()
         size = len(self.plain.compress(data))
-        saved = [(size - len(with_wording.compress(data)), name, wording) for name, wording, with_wording in self.known]
+        saved = [(size - len(with_wording.compress(data)), name, wording) for name, wording, with_wording in self.known[long]]
         return sorted((x for x in saved if x[0] >= LEAST_SAVED), key=lambda x: (-x[0], x[1]))
 
     def find(self, text: str) -> dict[str, int]:
         """Confirmed licences of a text and the number of words in which each differs."""
         found: dict[str, int] = {}
         seen: set[str] = set()
-        end = -1
+        passed = -1
         for marker in re.finditer(MARKERS, text):
-            if marker.end() <= end:
-                continue
-            # The next passage starts early enough to hold any wording around its marker.
-            end = marker.start() + AFTER - 2 * BEFORE
-            words = _words(text[max(0, marker.start() - BEFORE) : marker.start() + AFTER])
-            passage = " ".join(words)
-            if passage in seen:
-                continue
-            seen.add(passage)
-            for _, name, wording in self.rank(passage):
-                differs = differences(wording, words)
-                if differs is not None:
-                    found[name] = min(differs, found.get(name, differs))
+            reaches = [(NEAR, False)]
+            if marker.start() > passed:  # the next long passage overlaps this one by half
+                reaches.append((FAR, True))
+                passed = marker.start() + FAR // 2
+            for reach, long in reaches:
+                words = _words(text[max(0, marker.start() - reach) : marker.start() + reach])
+                passage = " ".join(words)
+                if passage in seen:
+                    continue
+                seen.add(passage)
+                for _, name, wording in self.rank(passage, long):
+                    differs = differences(wording, words)
+                    if differs is not None:
+                        found[name] = min(differs, found.get(name, differs))
         return found
 
 
