@@ -73,7 +73,9 @@ def judge_lines(documents: DataFrame, text_column: str = "text") -> DataFrame:
     repeated = F.expr("sort_array(transform(filter(windows, (w, i) -> w.hash <=> get(windows, i - 1).hash OR w.hash <=> get(windows, i + 1).hash), w -> w.at))")
     counted = counted.withColumn("repeated", repeated)
     covered = F.expr("aggregate(transform(repeated, (at, i) -> least(3, at - coalesce(get(repeated, i - 1), -3))), 0L, (sum, new) -> sum + new)")
-    judged = counted.select("row", "length", "n_words", "word_chars", "n_symbols", (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"), covered.alias("n_repeat_words"), "clean_text")
+    counts = F.struct("row", "length", "n_words", "word_chars", "n_symbols", (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"), covered.alias("n_repeat_words"), "clean_text")
+    # A filter on the verdict would be moved below the counts and compute them again for every word; it can't pass a generator.
+    judged = counted.select(F.inline(F.array(counts)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     kept = ~failed & (100 * F.length("clean_text") >= (100 - MOST_LOST) * F.col("length"))
     return judged.select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), kept.alias("kept"), "clean_text")

@@ -82,6 +82,7 @@ def template_purity(addresses: DataFrame) -> DataFrame:
         found = steps.select("template", "step", "branch").join(branches, ["template", "branch"])
         now = now.drop("purity").join(found, ["template", "step"])
         now = now.withColumn("template", F.when(F.col("branch") == "", F.col("template")).otherwise(F.concat_ws("/", "template", "branch"))).drop("step", "branch")
+        now = saved(now, "url-templates")  # each level reads the one before several times
     return now
 
 

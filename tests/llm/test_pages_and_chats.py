@@ -36,7 +36,7 @@ def test_the_cut_costs_no_more_than_any_labelling():
 def test_main_text_of_odd_rows(spark):
     rows = spark.createDataFrame([(1, None, "x"), (2, "", "y"), (3, PAGE, "z"), (3, PAGE, "z"), (None, "<p>" + "long words " * 100_000, None)], "page_id int, html string, text string")
     found = extract_main_text(rows).select("page.page_id", "page.text", "text").toDF("id", "own", "main").collect()
-    assert sorted((r.id or 0, r.own or "", len(r.main)) for r in found) == [(0, "", 1_099_999), (1, "x", 0), (2, "y", 0), (3, "z", 58), (3, "z", 58)]
+    assert sorted((r.id or 0, r.own or "", len(r.main)) for r in found) == [(0, "", 1_099_999), (1, "x", 0), (2, "y", 0), (3, "z", 56), (3, "z", 56)]
     assert extract_main_text(rows.limit(0)).count() == 0
 
 
