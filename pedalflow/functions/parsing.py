@@ -38,8 +38,12 @@ def parse_int(c: Column | str) -> Column:
 
 
 def parse_double(c: Column | str) -> Column:
-    """A decimal number as double; NaN stays NaN, unparseable text is NULL."""
-    return trimmed(c).try_cast("double")
+    """A decimal number as double; NaN stays NaN, unparseable text is NULL.
+
+    A number with a type letter (``42.3d``, ``1985f``) is not a number here.
+    """
+    t = trimmed(c)
+    return F.when(~t.rlike(r"[0-9.][dDfF]$"), t.try_cast("double"))
 
 
 def parse_timestamp(c: Column | str) -> Column:

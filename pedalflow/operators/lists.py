@@ -28,7 +28,8 @@ def parse_kpi_lists(rows: DataFrame) -> DataFrame:
 
 
 def month_start(year_month: str = MONTH):
-    return F.to_date(F.concat(F.col(year_month), F.lit("01")), "yyyyMMdd")
+    """The first day of a ``yyyymm`` month; NULL for a month like 201913."""
+    return F.concat(F.substring(year_month, 1, 4), F.lit("-"), F.substring(year_month, 5, 2), F.lit("-01")).try_cast("date")
 
 
 def missing_months(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.operators import kpis, rankings, stations
 from pedalflow.operators.cleaning import filter_valid
+from pedalflow.operators.lists import month_start
 from pedalflow.schemas import FINAL_COLUMNS, FINAL_TRIPS_SCHEMA, MONTH, SLOT_FLAGS
 from pedalflow.session import read_table
 
@@ -322,7 +323,7 @@ def kpi_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         kpis.mean_distance(F.col("mean_distance")).alias("avg_trip_distance"),
     )
     previous = F.date_format(
-        F.add_months(F.to_date(F.concat(F.col(MONTH), F.lit("01")), "yyyyMMdd"), -1), "yyyyMM"
+        F.add_months(month_start(), -1), "yyyyMM"
     )
     cur = agg.withColumn("_prev", previous).alias("cur")
     prev = agg.alias("prev")

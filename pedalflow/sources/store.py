@@ -43,7 +43,8 @@ def write_months(
     """
     spark = df.sparkSession
     seen = Observation("written_months")
-    observed = df.observe(seen, F.collect_set(F.col(MONTH)).alias("months"))
+    # Without the hint, every task would write a file of its own for each month.
+    observed = df.hint("rebalance", MONTH).observe(seen, F.collect_set(F.col(MONTH)).alias("months"))
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
