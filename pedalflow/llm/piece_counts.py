@@ -75,7 +75,10 @@ class LongestMatch:
         return cls(found)
 
     def count(self, word: bytes) -> int:
-        """Pieces of one word; a word that the vocabulary can't spell counts as one."""
+        """Pieces of one word; a word that the vocabulary can't spell counts as one.
+
+        A last piece without a word-end form leaves only the end mark, which is no piece.
+        """
         step, links, popped = self.next, self.links, self.popped
         node = total = 0
         for symbol in (*word, WORD_END):
@@ -84,6 +87,8 @@ class LongestMatch:
                 node = links[node]
                 if node < 0:
                     return 1
+                if node == 0 and symbol == WORD_END and WORD_END not in step:
+                    return total
             node = step[node * 257 + symbol]
         while node:
             total += popped[node]

@@ -58,3 +58,8 @@ def test_piece_counts_equal_greedy_longest_match(spark):
             size = next(k for k in range(len(rest), 0, -1) if rest[:k] in pieces)
             rest, n = rest[size:], n + 1
         assert automaton.count(word.encode()) == n
+
+
+def test_words_whose_last_piece_has_no_word_end_form_count_all_pieces():
+    automaton = LongestMatch.read(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert [automaton.count(w.encode()) for w in ("für", "für" * 50, "ciónciónciónue")] == [2, 100, 9]
