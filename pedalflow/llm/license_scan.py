@@ -19,29 +19,51 @@ from pyspark.sql import types as T
 from pedalflow.llm.words import pieces
 from pedalflow.session import read_table
 
-#: Wordings of common licences: names as notices give them, and opening sentences of full texts.
+#: Wordings of common licences: names as notices give them, usual notices, and sentences of full texts.
+#: Words between bars must stand unchanged and together, also in a long wording.
 TEMPLATES = (
     ("AGPL-3.0", "GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "|GNU Affero General Public License| as published by the Free Software Foundation, either |version 3|"),
+    ("AGPL-3.0", "The |GNU Affero General Public License| is a free, copyleft license for software and other kinds of works"),
     ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form"),
     ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-2-Clause", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided |with the distribution. This software is provided by|"),
     ("BSD-3-Clause", "BSD 3-Clause License"),
     ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("CC-BY-4.0", "licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0"),
     ("CC-BY-NC-4.0", "licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    ("CC-BY-NC-ND-4.0", "licensed under CC BY-NC-ND 4.0"),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
     ("CC-BY-NC-SA-4.0", "licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
     ("CC-BY-ND-4.0", "licensed under CC BY-ND 4.0"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
     ("CC-BY-SA-4.0", "licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
     ("GPL-2.0", "GNU General Public License, version 2"),
+    ("GPL-2.0", "|GNU General Public License| as published by the Free Software Foundation; either |version 2|"),
+    ("GPL-2.0", "the |GNU General Public License| is intended to guarantee your freedom to share and change free software"),
     ("GPL-3.0", "GNU General Public License, version 3"),
+    ("GPL-3.0", "|GNU General Public License| as published by the Free Software Foundation, either |version 3|"),
+    ("GPL-3.0", "The |GNU General Public License| is a free, copyleft license for software and other kinds of works"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", "|GNU Lesser General Public License| as published by the Free Software Foundation; either |version 2.1|"),
     ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "|GNU Lesser General Public License| as published by the Free Software Foundation, either |version 3|"),
+    ("LGPL-3.0", "This version of the |GNU Lesser General Public License| incorporates the terms and conditions of |version 3| of the GNU General Public License"),
     ("MIT", "MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
     ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "subject to the terms of the |Mozilla Public License, v. 2.0|. If a copy of the MPL was not distributed with this file, You can obtain one at"),
+    ("MPL-2.0", "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license under intellectual property rights (other than patent or trademark) Licensable by such Contributor"),
 )
-#: Every wording has one of these words; passages are sought around them.
-MARKERS = r"(?i)licen[cs]e|permission"
-#: Characters on both sides of a marker in which a short wording is sought, and a long one.
+#: Passages are sought around these words, of which every wording above has one.
+MARKERS = r"(?i)licen[cs]e|permission|redistributions"
+#: Least characters on both sides of a marker in which a short wording is sought, and a long one.
 NEAR, FAR = 150, 1600
 #: Bytes that a licence must save at least.
 LEAST_SAVED = 5
@@ -55,6 +77,19 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def markers(templates: tuple[tuple[str, str], ...]) -> str:
+    """Pattern of the words around which wordings are sought.
+
+    A wording without a usual marker adds its longest words, one more than may differ.
+    """
+    own = set()
+    for _, wording in templates:
+        if not re.search(MARKERS, wording):
+            words = _words(wording)
+            own.update(sorted(set(words), key=lambda x: (-len(x), x))[: 1 + len(words) // 10])
+    return "|".join([MARKERS, *map(re.escape, sorted(own))])
+
+
 class Templates:
     """Compressors with one licence's wording each."""
 
@@ -63,12 +98,19 @@ class Templates:
 
         self.plain = zstandard.ZstdCompressor(level=12)
         self.known: dict[bool, list] = {False: [], True: []}
+        self.fixed: dict[str, list[tuple[int, int]]] = {}
+        self.markers = re.compile(markers(templates))
         for name, wording in templates:
             lower = " ".join(_words(wording))
+            parts = wording.split("|")
+            ends = [len(_words(" ".join(parts[:k]))) for k in range(len(parts) + 1)]
+            self.fixed[lower] = [(ends[k], ends[k + 1]) for k in range(1, len(parts), 2)]
             long = lower.count(" ") >= EXACT_WORDS
             usual = lower if long else f"this work is licensed under the {lower} released under the {lower}"
             held = zstandard.ZstdCompressionDict(usual.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.known[long].append((name, lower, zstandard.ZstdCompressor(level=12, dict_data=held)))
+        longest = {long: max((len(wording) for _, wording, _ in known), default=0) for long, known in self.known.items()}
+        self.near, self.far = max(NEAR, 2 * longest[False]), max(FAR, 3 * longest[True])
 
     def rank(self, passage: str, long: bool) -> list[tuple[int, str, str]]:
         """Licences by the bytes that their long or short wordings save: saving, name and wording."""
@@ -80,54 +122,69 @@ class Templates:
     def find(self, text: str) -> dict[str, int]:
         """Confirmed licences of a text and the number of words in which each differs."""
         found: dict[str, int] = {}
-        seen: set[str] = set()
+        seen: set[tuple[str, bool]] = set()
         passed = -1
-        for marker in re.finditer(MARKERS, text):
-            reaches = [(NEAR, False)]
+        for marker in self.markers.finditer(text):
+            reaches = [(self.near, False)]
             if marker.start() > passed:  # the next long passage overlaps this one by half
-                reaches.append((FAR, True))
-                passed = marker.start() + FAR // 2
+                reaches.append((self.far, True))
+                passed = marker.start() + self.far // 2
             for reach, long in reaches:
                 words = _words(text[max(0, marker.start() - reach) : marker.start() + reach])
                 passage = " ".join(words)
-                if passage in seen:
+                if (passage, long) in seen:
                     continue
-                seen.add(passage)
+                seen.add((passage, long))
                 for _, name, wording in self.rank(passage, long):
-                    differs = differences(wording, words)
+                    differs = differences(wording, words, self.fixed[wording])
                     if differs is not None:
                         found[name] = min(differs, found.get(name, differs))
         return found
 
 
-def differences(wording: str, words: list[str]) -> int | None:
-    """Words of a wording that a passage lacks or changes; ``None`` if it is another text."""
+def differences(wording: str, words: list[str], fixed: list[tuple[int, int]]) -> int | None:
+    """Words of a wording that a passage lacks or changes; ``None`` if it is another text.
+
+    ``fixed`` has the places in the wording, from and to, that must stand unchanged.
+    """
     own = wording.split()
     if f" {wording} " in f" {' '.join(words)} ":
         return 0
     if len(own) <= EXACT_WORDS:
         return None
-    same = sum(block.size for block in SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks() if block.size > 1)
-    return len(own) - same if 10 * (len(own) - same) <= len(own) else None
-
-
-def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    places = [words]
+    if fixed:  # similar notices may follow each other, so each is compared on its own
+        start, end = fixed[0]
+        starts = [at for at in range(len(words)) if words[at : at + end - start] == own[start:end]]
+        places = [words[max(0, at - start - len(own) // 4) : at - start + len(own) + len(own) // 4] for at in starts]
+    least = None
+    for place in places:
+        blocks = SequenceMatcher(None, own, place, autojunk=False).get_matching_blocks()
+        lacks = len(own) - sum(block.size for block in blocks if block.size > 1)
+        stands = all(any(block.a <= start and end <= block.a + block.size for block in blocks) for start, end in fixed)
+        if stands and 10 * lacks <= len(own) and (least is None or lacks < least):
+            least = lacks
+    return least
+
+
+def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """The licences that each text names or quotes.
 
+    ``templates`` has names of licences with one wording each, as ``TEMPLATES``.
     Returns for every row the id, ``licenses`` (sorted names) and ``n_changed``,
     the words in which their wordings differ. A null or empty text has none.
     Repeated rows are scanned alike; other columns are ignored.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates()
+        known = Templates(templates)
         for batch in batches:
             for part in pieces(batch, "text"):
-                found = [templates.find(text) if text else {} for text in part.column(1).to_pylist()]
+                found = [known.find(text) if text else {} for text in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([sorted(x) for x in found], pa.list_(pa.string())), pa.array([sum(x.values()) for x in found], pa.int64())], ["id", "licenses", "n_changed"])
 
     text = F.col(text_column).cast("string")
-    texts = documents.select(F.col(id_column).alias("id"), F.when(text.rlike(MARKERS), text).alias("text"))
+    texts = documents.select(F.col(id_column).alias("id"), F.when(text.rlike(markers(templates)), text).alias("text"))
     return texts.mapInArrow(apply, T.StructType([texts.schema["id"], *T.StructType.fromDDL("licenses array<string>, n_changed long").fields])).withColumnRenamed("id", id_column)
 
 

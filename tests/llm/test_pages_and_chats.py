@@ -87,3 +87,28 @@ def test_licences_are_confirmed_word_by_word(spark):
     assert templates.find("under the GNU General Public License, version 4") == {}
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "x " * 200_000 + "\nReleased under the MIT License."), (3, "no licence at all")], "doc_id int, text string")
     assert sorted((r.doc_id, r.licenses) for r in scan_licenses(rows).collect()) == [(1, []), (2, []), (3, []), (3, ["MIT"])]
+
+
+def test_usual_notices_and_untitled_texts_of_licences(spark):
+    gnu = "it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or any later version."
+    bsd = "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n"
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    texts = {
+        gnu.format("", 3): ["GPL-3.0"],
+        gnu.format("", 2): ["GPL-2.0"],
+        gnu.format("", 4): [],
+        gnu.format("Lesser ", 3).replace("either ", ""): ["LGPL-3.0"],
+        gnu.format("Affero ", 3) + gnu.format("", 2): ["AGPL-3.0", "GPL-2.0"],
+        "licensed under a Creative Commons Attribution 4.0 International License": ["CC-BY-4.0"],
+        "under the Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+        bsd + end: ["BSD-2-Clause"],
+        bsd + third + end: ["BSD-3-Clause"],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.licenses for r in scan_licenses(rows).orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_licences_of_the_caller(spark):
+    rows = spark.createDataFrame([(1, "Take it under the Harbour Terms 2 if you like."), (2, "under the MIT License")], "doc_id int, text string")
+    assert [r.licenses for r in scan_licenses(rows, templates=(("Harbour-2", "Harbour Terms 2"),)).orderBy("doc_id").collect()] == [["Harbour-2"], []]
