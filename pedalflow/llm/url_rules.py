@@ -8,14 +8,15 @@ pages are good, where few labels count for little beside those of its parent.
 
 from __future__ import annotations
 
+import functools
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.llm.tables import saved
 from pedalflow.session import read_table
 
-#: Levels of the tree; deeper segments count as one.
-DEPTH = 3
 #: Branches with fewer pages are rare names and merge.
 RARE = 5
 #: Deviations from its siblings at which a branch stays on its own.
@@ -51,10 +52,9 @@ def first_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]) -
 
 
 def _segments(path: Column) -> Column:
-    """The first levels of a path, with wildcards for segments that vary by their looks."""
+    """The segments of a path, with wildcards for those that vary by their looks."""
     parts = F.filter(F.split(path, "/"), lambda x: x != "")
-    parts = F.transform(parts, lambda x: F.when(x.rlike(r"\d") | (F.length(x) > 24), "*").otherwise(x))
-    return F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH - 1), F.array(F.lit("**")))).otherwise(parts)
+    return F.transform(parts, lambda x: F.when(x.rlike(r"\d") | (F.length(x) > 24), "*").otherwise(x))
 
 
 def template_purity(addresses: DataFrame) -> DataFrame:
@@ -62,13 +62,16 @@ def template_purity(addresses: DataFrame) -> DataFrame:
 
     Takes these two columns with the numbers ``n`` of pages and ``good`` and
     ``bad`` of labelled ones. Adds ``template``, the merged branch, and ``purity``.
+    The tree is followed to the end of every path, but a branch without labels
+    isn't divided: all below it would have its purity.
     """
     total = addresses.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).first()
     start = ((total.good or 0) + 1) / ((total.good or 0) + (total.bad or 0) + 1)
     smooth = lambda good, bad, before: (F.col(good) + PRIOR * before) / (F.col(good) + F.col(bad) + PRIOR)
     hosts = addresses.groupBy("host").agg(F.sum("good").alias("g"), F.sum("bad").alias("b")).select("host", smooth("g", "b", F.lit(start)).alias("purity"))
     now = addresses.join(hosts, "host").withColumn("template", F.col("host"))
-    for level in range(DEPTH):
+    done: list[DataFrame] = []
+    for level in itertools.count():
         now = now.withColumn("step", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
         steps = now.groupBy("template", "step").agg(F.sum("n").alias("n"), F.sum("good").alias("g"), F.sum("bad").alias("b"), F.first("purity").alias("above"))
         pool = steps.groupBy("template").agg(F.sum("g").alias("all_g"), F.sum("b").alias("all_b"))
@@ -78,12 +81,17 @@ def template_purity(addresses: DataFrame) -> DataFrame:
         apart = F.abs(F.try_divide("g", own) - F.try_divide(rest_g, rest)) > DEVIATIONS * F.sqrt(mean * (1 - mean) * (F.try_divide(F.lit(1), own) + F.try_divide(F.lit(1), rest)))
         steps = steps.join(pool, "template").withColumn("branch", F.when((F.col("step") == "") | ((F.col("n") >= RARE) & apart), F.col("step")).otherwise("*"))
         branches = steps.groupBy("template", "branch").agg(F.sum("g").alias("g"), F.sum("b").alias("b"), F.first("above").alias("above"))
-        branches = branches.select("template", "branch", smooth("g", "b", F.col("above")).alias("purity"))
+        branches = branches.select("template", "branch", smooth("g", "b", F.col("above")).alias("purity"), (F.col("g") + F.col("b") > 0).alias("labelled"))
         found = steps.select("template", "step", "branch").join(branches, ["template", "branch"])
         now = now.drop("purity").join(found, ["template", "step"])
         now = now.withColumn("template", F.when(F.col("branch") == "", F.col("template")).otherwise(F.concat_ws("/", "template", "branch"))).drop("step", "branch")
         now = saved(now, "url-templates")  # each level reads the one before several times
-    return now
+        deeper = F.col("labelled") & (F.size("segments") > level)
+        done.append(now.where(~deeper).drop("labelled"))
+        now = now.where(deeper).drop("labelled")
+        if now.isEmpty():
+            break
+    return functools.reduce(DataFrame.unionByName, done)
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[tuple[str, str], ...] = PAGE_RULES, url_column: str = "url") -> DataFrame:

@@ -80,6 +80,14 @@ def test_url_rules_and_learnt_templates(spark):
     assert {r.verdict for r in judge_urls(pages.where("page_id >= 100"), labelled.limit(0)).collect()} == {"allow"}
 
 
+def test_url_templates_tell_deep_paths_apart(spark):
+    rows = [(i, f"http://h.org/shop/en/all/{'spam' if i % 2 else 'news'}/{i}/view") for i in range(200)]
+    pages = spark.createDataFrame([*rows, (200, "http://h.org" + "/a" * 300)], "page_id int, url string")
+    labelled = pages.where("page_id < 100").selectExpr("url", "page_id % 2 = 0 AS good")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, labelled, ()).select("page.page_id", "verdict").collect()}
+    assert len(found) == 201 and all(found[i] == ("block" if i % 2 else "allow") for i in range(200))
+
+
 def test_licences_are_confirmed_word_by_word(spark):
     templates = Templates()
     for name, wording in TEMPLATES:
