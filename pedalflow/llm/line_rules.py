@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from pedalflow.session import read_table
 
 SYMBOLS = "#*$%&|<>"
+#: Characters that set the entries of a menu apart, besides symbols; a slash does so between spaces.
+SEPARATORS = "·•∙›‹→"
 WHITE_SPACE = "\t\n\x0b\x0c\r "
+#: A menu can have its entries on lines of their own: the most words of such a line, and the least lines.
+ENTRY_WORDS = 4
+ENTRY_LINES = 4
+#: Marks at the end of a line of prose, and what may follow them.
+CLOSING = ".!?…:;,"
+AFTER_CLOSING = "\"'”’»)]"
 #: Phrases of notices, in lower case; a line of few words that has one goes.
 BOILERPLATE = "all rights reserved|cookie policy|privacy policy|terms of (use|service)|enable javascript|subscribe to our|sign up for|lorem ipsum"
 BOILERPLATE_WORDS = 20
@@ -35,14 +43,31 @@ def _count(text: Column, characters: str) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line is a menu, noise or boilerplate instead of prose.
 
-    A menu has a bar for every fourth word; noise has symbols or doubled
-    exclamation marks at every fourth word; boilerplate is a short line with a
-    stock phrase.
+    A menu has a bar or another separator for every fourth word; noise has
+    symbols or doubled exclamation marks at every fourth word; boilerplate is a
+    short line with a stock phrase.
     """
     words = _count(F.trim(line), " ") + 1
     shouts = (F.length(line) - F.length(F.replace(line, F.lit("!!"), F.lit("")))) / 2
     notice = (words <= BOILERPLATE_WORDS) & F.lower(line).rlike(BOILERPLATE)
-    return (4 * _count(line, SYMBOLS) >= words) & (_count(line, SYMBOLS) >= 2) | (4 * shouts >= words) & (shouts >= 2) | notice
+    marks = _count(F.replace(line, F.lit(" / "), F.lit(" | ")), SYMBOLS + SEPARATORS)
+    return (4 * marks >= words) & (marks >= 2) | (4 * shouts >= words) & (shouts >= 2) | notice
+
+
+def menu_entries(lines: Column) -> Column:
+    """For every line ``e`` if it is an entry of a menu with one entry on each line, else another letter.
+
+    Entries are short lines without closing punctuation that follow each other;
+    empty lines may stand between them.
+    """
+
+    def kind(line: Column) -> Column:
+        short = _count(F.trim(line), " ") < ENTRY_WORDS
+        last = F.substring(F.rtrim(line, F.lit(WHITE_SPACE + AFTER_CLOSING)), -1, 1)
+        return F.when(F.length(_without(line, WHITE_SPACE)) == 0, " ").when(short & ~last.isin(*CLOSING), "s").otherwise("p")
+
+    runs = F.regexp_extract_all(F.array_join(F.transform(lines, kind), ""), F.lit("p+|[s ]+"), F.lit(0))
+    return F.split(F.array_join(F.transform(runs, lambda run: F.when(_count(run, "s") >= ENTRY_LINES, F.translate(run, "s", "e")).otherwise(run)), ""), "")
 
 
 def judge_lines(documents: DataFrame, text_column: str = "text") -> DataFrame:
@@ -67,7 +92,7 @@ def judge_lines(documents: DataFrame, text_column: str = "text") -> DataFrame:
         F.length(_without(F.col("text"), WHITE_SPACE)).cast("long").alias("word_chars"),
         _count(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
         worded.alias("worded"),
-        F.array_join(F.filter("lines", lambda line: ~line_fails(line)), "\n").alias("clean_text"),
+        F.array_join(F.zip_with("lines", menu_entries(F.col("lines")), lambda line, kind: F.when((kind != "e") & ~line_fails(line), line)), "\n").alias("clean_text"),
         windows.alias("windows"),
     )
     repeated = F.expr("sort_array(transform(filter(windows, (w, i) -> w.hash <=> get(windows, i - 1).hash OR w.hash <=> get(windows, i + 1).hash), w -> w.at))")

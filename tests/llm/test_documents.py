@@ -87,6 +87,19 @@ def test_line_rules_equal_a_plain_count(spark, texts):
     assert cleaned.kept and "menu" not in cleaned.clean_text and cleaned.clean_text.startswith("good plain")
 
 
+def test_menus_without_bars_are_dropped(spark):
+    entries = [f"Item{i} shop" for i in range(40)]
+    prose = "\n".join(f"Line {i} tells of a{i} and b{i}, then it goes on to c{i} and ends with d{i}." for i in range(8))
+    short = "A title\n\nHe said:\n“Come in.”\nThen he left.\n"
+    menus = ["\n".join(entries), "\n\n".join(entries), *(sep.join(entries) for sep in (" · ", " / ", " › "))]
+    rows = [(0, short + prose, None)] + [(i, menu, None) for i, menu in enumerate(menus, 1)] + [(10 + i, prose + "\n" + "\n".join(menu.split("\n")[:9]) + "\n" + short, None) for i, menu in enumerate(menus, 1)]
+    found = {r.doc_id: r for r in judge_lines(spark.createDataFrame(rows, COLUMNS)).select("row.doc_id", "base_failed", "kept", "clean_text").collect()}
+    assert found[0].kept and found[0].clean_text == short + prose
+    for i in range(1, len(menus) + 1):
+        assert not found[i].base_failed and not found[i].kept and not found[i].clean_text.strip()
+        assert "Item" not in found[10 + i].clean_text and prose in found[10 + i].clean_text
+
+
 def test_classifier_on_labels_it_has_not_seen(spark, root):
     tables = f"{root}/sf0.01"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
