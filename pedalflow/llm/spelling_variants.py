@@ -3,12 +3,12 @@
 Asymmetric chunks find the pairs. A word is cut into two disjoint chunks. One
 edit leaves at least one of them whole, and moves it by at most one place. The
 other word therefore has that chunk as one of its positional grams. Words that
-share a chunk and a gram in reach are compared exactly.
+share a chunk and a gram in reach, and a character beyond it, are compared exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.tables import saved
@@ -27,6 +27,20 @@ def word_runs(documents: DataFrame, id_column: str = "doc_id", text_column: str
     return documents.select(id_column, F.explode(F.regexp_extract_all(lower, F.lit(LETTERS), 0)).alias("word"))
 
 
+def _signatures(word: str, size: Column, shift: Column) -> Column:
+    """What a word shares with its near words that are cut as words of ``size``.
+
+    Each signature is one of the two chunks and one more character at an end of
+    the rest. An edit in the rest leaves the character at one of its ends alone.
+    In a word shorter by ``shift`` the second chunk starts so much earlier.
+    """
+    half = F.floor(size / 2).cast("int")
+    at = lambda place: F.when(size >= 4, F.substring(word, place, F.lit(1))).otherwise("")
+    head, tail = F.substring(word, F.lit(1), half), F.substring(word, half + 1 - shift, size)
+    ends = [(head, at(half + 1)), (head, at(F.length(word))), (tail, at(F.lit(1))), (tail, at(half - shift))]
+    return F.array(*[F.xxhash64(F.lit(i), size, chunk, end) for i, (chunk, end) in enumerate(ends)])
+
+
 def near_words(counted: DataFrame) -> DataFrame:
     """Pairs of words that differ by exactly one inserted, deleted or replaced character.
 
@@ -38,16 +52,12 @@ def near_words(counted: DataFrame) -> DataFrame:
     grams at those places are made.
     """
     size = F.length("word")
-    half = F.floor(F.col("size") / 2).cast("int")
-    chunks = counted.select(F.col("word").alias("a"), F.col("n").alias("n_a"), size.alias("size"))
-    chunks = chunks.select("a", "n_a", "size", F.posexplode(F.array(F.substring("a", F.lit(1), half), F.substring("a", half + 1, F.col("size")))).alias("part", "chunk"))
-    grams = counted.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.explode(F.array(size, size + 1)).alias("size"))
-    shift = F.col("size") - F.length("b")
-    grams = grams.select("b", "n_b", "size", F.posexplode(F.array(F.substring("b", F.lit(1), half), F.substring("b", half + 1 - shift, F.col("size")))).alias("part", "chunk"))
-    once = (F.col("part") == 0) | (F.substring("a", F.lit(1), half) != F.substring("b", F.lit(1), half))
+    chunks = counted.select(F.explode(_signatures("word", size, F.lit(0))).alias("key"), F.col("word").alias("a"), F.col("n").alias("n_a"))
+    grams = [_signatures("word", size + shift, F.lit(shift)) for shift in (0, 1)]
+    grams = counted.select(F.explode(F.concat(*grams)).alias("key"), F.col("word").alias("b"), F.col("n").alias("n_b"))
     ordered = (F.length("a") > F.length("b")) | (F.col("a") < F.col("b"))
-    met = chunks.join(grams, ["size", "part", "chunk"]).where(ordered & once & (F.levenshtein("a", "b", 1) == 1))
-    return met.select("a", "n_a", "b", "n_b")
+    met = chunks.join(grams, "key").where(ordered & (F.levenshtein("a", "b", 1) == 1))
+    return met.select("a", "n_a", "b", "n_b").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
