@@ -10,7 +10,7 @@ compared, exactly. No pair at or above the threshold is lost.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm.tables import components, has_bit, key_bits, saved
-from pedalflow.llm.words import WHITE_SPACE, hash_words, letter_values, mix, pieces, shingle_sets
+from pedalflow.llm.linking import common_shingles, linked_sets, numbered_groups, text_sets
+from pedalflow.llm.tables import has_bit, key_bits, saved
+from pedalflow.llm.words import mix, pieces
 from pedalflow.session import read_table
 
 #: Each band of set sizes reaches to this multiple of its least size.
@@ -29,9 +30,6 @@ PAIR_COST = 5
 #: Sets over this size have no loose segments: those can't be left out where a
 #: passage that many texts share fills them.
 LOOSE_UP_TO = 100
-#: Texts in a sample that shows which shingles are common, and in how many of them those are.
-SAMPLE_TEXTS = 10_000
-COMMON_IN = 10
 
 
 @dataclass(frozen=True)
@@ -123,17 +121,6 @@ def segment_entries(shingles: np.ndarray, first: np.ndarray, common: np.ndarray,
     return np.concatenate([entries[~hidden], less]), own[np.concatenate([np.nonzero(~hidden)[0], text[near]])]
 
 
-def _sets(piece: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shingle sets of a piece's texts (its last column) and a 64-bit key of each set."""
-    shingles, first = shingle_sets(hash_words(piece.column(piece.num_columns - 1), letter_values(WHITE_SPACE)), size)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64)])[first]
-    return shingles, first, mix(np.diff(sums) + np.diff(first).astype(np.uint64)).astype(np.int64)
-
-
-def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64)))
-
-
 def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
     """Group texts that are linked by similar n-grams of words.
 
@@ -145,31 +132,31 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column:
     has no word has the size 0 and only itself. Repeated rows link like other
     copies. Other columns are ignored.
 
-    Copies are merged before anything is compared. In each index entry the text
-    with most shared entries is compared with all others. Texts that are still
-    apart after that are compared with each other where their differences from
-    that text allow a link, so none is missed. A 64-bit hash stands for a set.
+    Copies are merged before anything is compared. Texts that share an index
+    entry are compared by :func:`pedalflow.llm.linking.linked_sets`, which
+    misses no link. A 64-bit hash stands for a shingle and for a set.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     corpus = max(texts.count(), 1)
+    often = common_shingles(texts, size, corpus)
+    common_shared = spark.sparkContext.broadcast(often)
     made: dict[int, list[Band]] = {}
 
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
-                yield pa.RecordBatch.from_arrays([pa.array(_sets(piece, size)[0].view(np.int64))], ["shingle"])
-
-    sample = texts.select("text").sample(min(1.0, SAMPLE_TEXTS / corpus), 1).mapInArrow(sampled, "shingle long")
-    often = sample.groupBy("shingle").count().where(f"count >= {COMMON_IN}").select("shingle").toArrow().column(0).to_numpy()
-    common_shingles = spark.sparkContext.broadcast(np.sort(often.view(np.uint64)))
+                _, first, keys = text_sets(piece, size)
+                sizes = np.diff(first)
+                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0)], ["id", "n", "node"])
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch], wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Index entries of each different set, by ``node``."""
         seen: set[int] = set()
         for batch in batches:
             for piece in pieces(batch, "text"):
-                shingles, first, keys = _sets(piece, size)
+                shingles, first, keys = text_sets(piece, size)
                 sizes = np.diff(first)
                 fresh = np.zeros(len(keys), bool)
                 for i, key in enumerate(keys.tolist()):
@@ -183,96 +170,21 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column:
                     made[reach] = bands(percent, corpus, 2 * reach)
                 new = np.concatenate([[0], np.cumsum(np.where(fresh, sizes, 0))])
                 mine = shingles[np.repeat(fresh, sizes)]
-                often = common_shingles.value
-                common = often[np.minimum(np.searchsorted(often, mine), len(often) - 1)] == mine if len(often) else np.zeros(len(mine), bool)
-                found = [segment_entries(mine, new, common, band, percent) for band in made[reach]]
-                entries = np.concatenate([np.zeros(0, np.uint64), *(x for x, _ in found)])
-                owners = np.concatenate([np.zeros(0, np.int64), *(x for _, x in found)])
-                entries = entries[np.argsort(owners, kind="stable")]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(keys)))])
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0), _lists(entries, ends)], ["id", "n", "node", "entries"])
-
-    indexed = saved(texts.mapInArrow(index, f"id {kind}, n long, node long, entries array<long>"), "shingle-index")
-    repeated = indexed.select(F.explode("entries").alias("entry")).groupBy("entry").count().where("count > 1")
+                usual = common_shared.value
+                common = usual[np.minimum(np.searchsorted(usual, mine), len(usual) - 1)] == mine if len(usual) else np.zeros(len(mine), bool)
+                for band in made[reach]:
+                    entries, owners = segment_entries(mine, new, common, band, percent)
+                    entries = entries.view(np.int64)
+                    taken = wanted(entries)
+                    if taken.any():
+                        yield pa.RecordBatch.from_arrays([pa.array(entries[taken]), pa.array(keys[owners[taken]])], ["entry", "node"])
+
+    indexed = saved(texts.mapInArrow(measured, f"id {kind}, n long, node long"), "text-sizes")
+    found = texts.select("text").mapInArrow(lambda x: index(x, lambda e: np.ones(len(e), bool)), "entry long, node long")
+    repeated = found.groupBy("entry").agg(F.count(F.lit(1)).alias("count")).where("count > 1")
     frequent = spark.sparkContext.broadcast(key_bits(repeated, "entry"))
-
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
-            entries = lists.flatten().to_numpy()
-            taken = has_bit(frequent.value, entries)
-            nodes = np.repeat(batch.column(0).fill_null(0).to_numpy(), lists.value_lengths().to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(entries[taken]), pa.array(nodes[taken])], ["entry", "node"])
-
-    entries = saved(indexed.select("node", "entries").mapInArrow(shared, "entry long, node long").distinct(), "shared-entries")
-    ties = entries.groupBy("node").agg(F.count("*").alias("ties"))
-    ranked = entries.join(ties, "node").select("entry", "node", F.struct("ties", "node").alias("rank"))
-    pivots = ranked.groupBy("entry").agg(F.max("node").alias("high"), F.min("node").alias("low"), F.max("rank").getField("node").alias("pivot")).where("low != high").select("entry", "pivot")
-    members = saved(entries.join(pivots, "entry").where("node != pivot"), "members")
-    involved = members.select("node").unionByName(members.select(F.col("pivot").alias("node"))).distinct()
-    wanted = spark.sparkContext.broadcast(key_bits(involved, "node"))
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                shingles, first, keys = _sets(piece, size)
-                sizes = np.diff(first)
-                taken = has_bit(wanted.value, keys) & (sizes > 0)
-                ends = np.concatenate([[0], np.cumsum(sizes[taken])])
-                yield pa.RecordBatch.from_arrays([pa.array(keys[taken]), _lists(shingles[np.repeat(taken, sizes)], ends)], ["node", "shingles"])
-
-    sets = saved(texts.select("text").mapInArrow(chosen, "node long, shingles array<long>").join(involved, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        both = both.withColumns({"common": F.size(F.array_intersect("left", "right")), "n_a": F.size("left"), "n_b": F.size("right")})
-        return both.withColumn("similar", F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common")))
-
-    link = f"100L * common >= {percent}L * (n_a + n_b - common)"
-    pairs = compared(members.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
-    changes = [F.when(F.col("similar") >= 0.5, F.sort_array(F.array_except(x, y))) for x, y in (("left", "right"), ("right", "left"))]
-    pairs = saved(pairs.select("a", "b", "n_a", "n_b", "common", "similar", changes[0].alias("more"), changes[1].alias("less")), "compared")
-    links = pairs.where(link).select("a", "b")
-    roots = components(links)
-    rest = _unlinked(pairs.withColumn("linked", F.expr(link)), members, roots, percent)
-    others = saved(compared(rest).where(link).select("a", "b"), "links")
-    if not others.isEmpty():
-        roots = components(links.unionByName(others))
-
-    least = indexed.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first"))
-    least = least.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    group = least.join(least.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("node", "component_id")
-    return indexed.join(group, "node", "left").select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
-
-
-def _unlinked(pairs: DataFrame, members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of texts that may link, though both were only compared with a third.
-
-    Say x and y were compared with p, and x does not link to p. If x and y link,
-    they must share over half of the changes that lead from p to y (a little
-    less where y is larger than p). So one of y's first changes must be among
-    those of x, in any fixed order; shingles that p lacks come first, since few
-    texts share those. Texts that have little in common with p are paired within
-    an index entry, unless their distances to p differ too much for a link. Texts
-    close to the same widely shared text are paired only by their changes from it.
-    """
-    groups = pairs.where("similar >= 0.5").groupBy("b").count()
-    home = pairs.where("similar >= 0.5").join(groups, "b").groupBy("a").agg(F.max(F.struct("count", "b")).getField("b").alias("home"))
-    placed = pairs.join(roots.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
-    placed = placed.join(home, "a", "left").withColumn("home", F.coalesce("home", "a"))
-    close = placed.where("similar >= 0.5").withColumn("changes", F.concat("more", "less"))
-    away = close.where("NOT linked").select("b", F.col("a").alias("x"), F.col("root").alias("x_root"), F.col("home").alias("x_home"), F.explode("changes").alias("change"))
-    shared = f"floor((size(changes) - {100 - percent} / {100 + percent} * greatest(n_a - n_b, 0)) / 2 - 1e-9) + 1"
-    ahead = close.withColumn("first", F.expr(f"slice(changes, 1, greatest(1, cast(size(changes) - ({shared}) + 1 AS int)))"))
-    ahead = ahead.select("b", F.col("a").alias("y"), F.col("root").alias("y_root"), F.col("home").alias("y_home"), F.explode("first").alias("change"))
-    near = away.join(ahead, ["b", "change"]).where("x_root != y_root AND (x_home != y_home OR x_home = b)").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-
-    entries = members.withColumnRenamed("node", "a").withColumnRenamed("pivot", "b").join(placed.select("a", "b", "similar", "root", "home"), ["a", "b"])
-    apart = entries.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("similar").alias("least")).where("low != high AND least < 0.5").select("entry")
-    entries = entries.join(apart, "entry").select("entry", "a", "root", "home", "similar")
-    met = entries.join(entries.toDF("entry", "b", "other", "residence", "likeness"), "entry")
-    far = met.where(f"a < b AND root != other AND home != residence AND least(similar, likeness) < 0.5 AND abs(similar - likeness) <= {1 - percent / 100 + 1e-9}")
-    return near.unionByName(far.select("a", "b")).distinct()
+    entries = texts.select("text").mapInArrow(lambda x: index(x, lambda e: has_bit(frequent.value, e)), "entry long, node long").distinct()
+    return numbered_groups(indexed, linked_sets(texts, entries, size, percent), id_column)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
