@@ -20,7 +20,7 @@ from pedalflow.llm.words import WHITE_SPACE, hash_words, letter_values, mix, pie
 
 #: A text's outline has a count for about every two to four of its shingles.
 SHINGLES_PER_COUNT = 4
-#: So many sets of a group may be compared with all others of it.
+#: So many sets of a group may be compared with all others of it, and again so many in each further round.
 FEW = 16
 #: Texts in a sample that shows which shingles are common, and in how many of them those are.
 SAMPLE_TEXTS = 10_000
@@ -169,11 +169,12 @@ def linked_sets(texts: DataFrame, entries: DataFrame, size: int, percent: int) -
     shapes = saved(described(texts, size, now.select("node").distinct(), outline=True), "outlines")
     links, roots, ranked, depth = None, None, None, 0
     while True:
+        few = FEW * (1 + depth)
         groups = now.groupBy("entry", "root").agg(F.count(F.lit(1)).alias("sets"), F.max(F.struct("ties", "node", "root")).alias("first"))
         groups = groups.groupBy("entry").agg(F.max("first").alias("first"), F.sum("sets").alias("sets"), F.max(F.struct("sets", "root")).alias("main"))
         members = saved(now.join(groups, "entry"), "members")
-        large = members.where(f"sets - main.sets > {FEW} AND node != first.node")
-        some = members.where(f"sets - main.sets <= {FEW}")
+        large = members.where(f"sets - main.sets > {few} AND node != first.node")
+        some = members.where(f"sets - main.sets <= {few}")
         pairs = some.where("root != main.root").select("entry", F.col("node").alias("a"), "root").join(some.select("entry", F.col("node").alias("b"), F.col("root").alias("other")), "entry")
         pairs = pairs.where("root != other").select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("pivot"))
         pairs = pairs.unionByName(large.where("root != first.root").select("node", F.col("first.node").alias("pivot"))).distinct()
