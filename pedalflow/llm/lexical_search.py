@@ -96,10 +96,6 @@ class Search:
         self.terms, self.weights, self.most = terms, weights.astype(np.float64), most
         self.best: list[list[tuple]] = [[] for _ in terms.items]
         self.floor = np.ones(len(terms.items))
-        self.users: dict[int, list[int]] = {}
-        for item, own in enumerate(terms.items):
-            for term in own.tolist():
-                self.users.setdefault(term, []).append(item)
         self.axes = np.random.default_rng(1).choice([-1.0, 1.0], (len(weights), 16))
 
     def add(self, ids: list, table: np.ndarray) -> None:
@@ -122,11 +118,12 @@ class Search:
             if not len(members):
                 continue
             ordered, starts = blocks(members, places)
-            summary = np.maximum.reduceat(table[ordered], starts, axis=0)
+            columns = np.unique(np.concatenate([self.terms.items[item] for item in items]))
+            summary = np.maximum.reduceat(table[np.ix_(ordered, columns)], starts, axis=0)
             ends = np.append(starts[1:], len(ordered))
             for item in items:
                 own = self.terms.items[item]
-                bounds = summary[:, own] @ self.weights[own]
+                bounds = summary[:, np.searchsorted(columns, own)] @ self.weights[own]
                 for block in np.flatnonzero(bounds >= self.floor[item]).tolist():
                     found[item].append((bounds[block], ordered[starts[block] : ends[block]]))
         for item, held in enumerate(found):

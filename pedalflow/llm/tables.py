@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,24 +23,34 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def key_bits(keys: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of fixed size (16 MB) that has the bit of every 64-bit key set.
+@dataclass(frozen=True)
+class KeyBits:
+    """A set of 64-bit keys as bits of a table of fixed size, of which only used words are kept."""
+
+    places: np.ndarray
+    bits: np.ndarray
+
+
+def key_bits(keys: DataFrame, column: str) -> KeyBits:
+    """The bits of every 64-bit key, gathered by Spark.
 
-    Spark gathers the bits; the caller gets as many bytes for any number of
-    keys. A bit that is set may also stand for other keys.
+    Takes up to 32 MB for any number of keys, and less for few of them. A bit
+    that is set may also stand for other keys.
     """
     place = F.col(column).bitwiseAND(FILTER_BITS - 1)
     bit = F.expr(f"shiftleft(1L, cast({column} & 31 AS int))")
-    rows = keys.where(F.col(column).isNotNull()).groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    words = np.zeros(FILTER_BITS // 32, np.uint32)
-    words[rows.column("word").to_numpy()] = rows.column("bits").to_numpy()
-    return words
+    rows = keys.where(F.col(column).isNotNull()).groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow().sort_by("word")
+    return KeyBits(rows.column("word").to_numpy().astype(np.int32), rows.column("bits").to_numpy().astype(np.uint32))
 
 
-def has_bit(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the bit of each key is set in a bitmap of ``key_bits``."""
+def has_bit(chosen: KeyBits, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key is set by ``key_bits``."""
+    if not len(chosen.places):
+        return np.zeros(len(keys), bool)
     place = keys.astype(np.int64) & (FILTER_BITS - 1)
-    return (words[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1
+    word = (place >> 5).astype(np.int32)
+    at = np.minimum(np.searchsorted(chosen.places, word), len(chosen.places) - 1)
+    return (chosen.places[at] == word) & ((chosen.bits[at] >> (place & 31).astype(np.uint32)) & 1 == 1)
 
 
 def components(edges: DataFrame) -> DataFrame:
