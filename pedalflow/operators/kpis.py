@@ -1,19 +1,16 @@
 """The monthly indicator row and its parts.
 
-All scalar indicators of all months come from one aggregation over final
-trips: means, the three gender counts and the four slot counts are computed
-together with map-side partial aggregation, so final trips are scanned once
-for them and only one small row per task and month crosses the shuffle. The
-rankings come from :mod:`pedalflow.operators.rankings`. The pieces are joined
-on the month, starting from the month list, so a month without trips still
-gets its row.
+Final trips are read once. Each task adds up its trips by month and key (age,
+generation, bike, station, gender, day slot); only these counts are shuffled.
+They can be stored and merged, and the indicator rows of all months are built
+from them. A month without trips still gets its row.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,157 +80,120 @@ def _month_frame(trips: DataFrame, base: DataFrame, months: list[str] | DataFram
     return month_list(trips.sparkSession, sorted(set(months)))
 
 
-def _packed_rankings(ranked: dict[str, DataFrame]) -> list[DataFrame]:
-    """The five ranking lists, one row per month each, from ranked keys per list."""
-    station = {"name": "station_name", "trips": "trips"}
-    return [
-        rankings.pack_ranking(ranked["age"], {"age": "age", "trips": "trips"}, "age_share"),
-        rankings.pack_ranking(
-            ranked["generation"], {"generation": "generation", "trips": "trips"}, "generation_share"
-        ),
-        rankings.pack_ranking(ranked["bike"], {"bike_id": "bike_id", "trips": "trips"}, "top_used_bikes"),
-        rankings.pack_ranking(ranked["start"], station, "top_start_stations"),
-        rankings.pack_ranking(ranked["end"], station, "top_end_stations"),
-    ]
-
-
-def _assemble(frame: DataFrame, base: DataFrame, packed: list[DataFrame]) -> DataFrame:
-    """Join the scalar aggregates and the packed lists onto the month frame."""
-    joined = frame.join(base, MONTH, "left")
-    for lists in packed:
-        joined = joined.join(lists, MONTH, "left")
-
-    def listed(name: str) -> Column:
-        return F.coalesce(F.col(name), F.array().cast(KPI_LIST_TYPES[name])).alias(name)
-
-    slots = [F.col(f"slot_{i}") for i in range(len(SLOT_FLAGS))]
-    out = joined.select(
-        MONTH,
-        duration_minutes(F.col("mean_duration")).alias("avg_trip_duration"),
-        mean_distance(F.col("mean_distance")).alias("avg_trip_distance"),
-        gender_share(F.col("m"), F.col("w"), F.col("d")).alias("gender_share"),
-        *[listed(n) for n in ["age_share", "generation_share", "top_used_bikes",
-                              "top_start_stations", "top_end_stations"]],
-        timeslot_share(slots).alias("time_slots"),
-    )
-    return out.select(*KPI_COLUMNS)
-
-
-def monthly_kpis(trips: DataFrame, months: list[str] | DataFrame | None = None) -> DataFrame:
-    """The ten-column indicator row of every month, from final trips.
-
-    ``months`` defaults to the months present in ``trips``; a listed month
-    without trips gets ``0``, ``0.0`` and empty lists. Rankings break ties by
-    ascending key and label stations with their smallest name.
-    """
-    if months is not None and not isinstance(months, DataFrame):
-        trips = trips.where(F.col(MONTH).isin(sorted(set(months))))
-    base = monthly_aggregates(trips)
-    frame = _month_frame(trips, base, months)
-    ranked = {
-        "age": rankings.top_ages(trips),
-        "generation": rankings.generation_ranking(trips),
-        "bike": rankings.top_bikes(trips),
-        "start": rankings.top_stations(trips, "start"),
-        "end": rankings.top_stations(trips, "end"),
-    }
-    return _assemble(frame, base, _packed_rankings(ranked))
-
-
-# Mergeable partial counts ---------------------------------------------------------
-
-# Parts of the partial-count table: the scalar sums and one part per ranked key.
-RANKED_PARTS = {
+# Kinds of counts, and the trip columns that give a kind's key and name.
+KEYED_KINDS = {
+    "gender": ("gender", None),
     "age": ("age", None),
     "generation": ("generation", None),
     "bike": ("bike_id", None),
     "start": ("start_station_id", "start_station_name"),
     "end": ("end_station_id", "end_station_name"),
 }
-BASE_PART = "base"
-PARTIAL_SUMS = ["duration_sum", "distance_sum", "m", "w", "d", "slot_0", "slot_1", "slot_2", "slot_3"]
 
 PARTIALS_SCHEMA = T.StructType(
     [
-        T.StructField("part", T.StringType()),
+        T.StructField("kind", T.StringType()),
         T.StructField("key", T.IntegerType()),
-        T.StructField("name", T.StringType()),
         T.StructField("trips", T.LongType()),
         T.StructField("duration_sum", T.LongType()),
         T.StructField("distance_sum", T.DoubleType()),
+        T.StructField("name", T.StringType()),
+        T.StructField(MONTH, T.StringType()),
     ]
-    + [T.StructField(c, T.LongType()) for c in PARTIAL_SUMS[2:]]
-    + [T.StructField(MONTH, T.StringType())]
 )
 
 
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """Add up partial counts: one row per month, kind and key."""
+    sums = [F.sum(c).cast(PARTIALS_SCHEMA[c].dataType).alias(c) for c in ("trips", "duration_sum", "distance_sum")]
+    return counts.groupBy(MONTH, "kind", "key").agg(*sums, F.min("name").alias("name")).select(*PARTIALS_SCHEMA.names)
+
+
 def partial_counts(trips: DataFrame) -> DataFrame:
     """Per month, counts from which :func:`kpis_from_partials` rebuilds the indicator rows.
 
-    One ``base`` row per month holds the trip count, the duration and
-    distance sums and the gender and slot counts; one row per month, part and
-    key holds the trips of that age, generation, bike or station (with the
-    station's smallest name). Partial counts of disjoint sets of trips add up
-    to those of their union, so a stream can store them per micro-batch and
-    merge only the months a batch touched. Their size is the number of
-    distinct keys per month, not the number of trips.
+    Kind ``month`` has the number of trips and the sums of duration and
+    distance. Kinds ``gender``, ``age``, ``generation``, ``bike``, ``start`` and
+    ``end`` have the trips of each code or id, the last two with the smallest
+    station name; kind ``slot`` has the trips that touch each day slot. Counts
+    of separate sets of trips add up to those of all (:func:`merge_counts`).
+
+    The trips are read once. Each gives a small row for every kind, which is
+    added up within the task before anything is shuffled.
     """
-    nulls = {c: F.lit(None).cast(f.dataType) for c, f in zip(PARTIALS_SCHEMA.names, PARTIALS_SCHEMA.fields)}
-    base_aggs = {
-        "trips": F.count(F.lit(1)),
-        "duration_sum": F.sum(F.col("trip_duration").cast("bigint")),
-        "distance_sum": F.sum(F.col("trip_distance").cast("double")),
-        **{label: F.count_if(F.col("gender") == code) for label, code in GENDER_LABELS},
-        **{f"slot_{i}": F.count_if(F.col(flag) == 1) for i, flag in enumerate(SLOT_FLAGS)},
-    }
-    parts = [
-        trips.groupBy(MONTH)
-        .agg(*[e.alias(n) for n, e in base_aggs.items()])
-        .select(*[
-            F.lit(BASE_PART).alias("part") if c == "part" else F.col(c) if c in base_aggs or c == MONTH
-            else nulls[c].alias(c)
-            for c in PARTIALS_SCHEMA.names
-        ])
-    ]
-    for part, (key, name) in RANKED_PARTS.items():
-        aggs = [F.count(F.lit(1)).alias("trips")]
-        aggs.append((F.min(name) if name else F.lit(None).cast("string")).alias("name"))
-        counted = trips.groupBy(MONTH, F.col(key).cast("int").alias("key")).agg(*aggs)
-        parts.append(counted.select(*[
-            F.lit(part).alias("part") if c == "part" else F.col(c) if c in ("key", "name", "trips", MONTH)
-            else nulls[c].alias(c)
-            for c in PARTIALS_SCHEMA.names
-        ]))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def kpis_from_partials(partials: DataFrame, months: list[str] | DataFrame | None = None) -> DataFrame:
-    """Indicator rows from partial counts, equal to :func:`monthly_kpis` over the same trips."""
-    base_rows = partials.where(F.col("part") == BASE_PART)
-    sums = base_rows.groupBy(MONTH).agg(
-        F.sum("trips").alias("trips"), *[F.sum(c).alias(c) for c in PARTIAL_SUMS]
-    )
-    base = sums.select(
-        MONTH,
-        "trips",
-        (F.col("duration_sum") / F.col("trips")).alias("mean_duration"),
-        (F.col("distance_sum") / F.col("trips")).alias("mean_distance"),
-        *[F.col(c) for c in PARTIAL_SUMS[2:]],
+    none, no_name = F.lit(None).cast("int"), F.lit(None).cast("string")
+
+    def entry(kind: str, key: Column, name: Column = no_name) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), key.cast("int").alias("key"), name.alias("name"))
+
+    entries = [entry("month", none)]
+    entries += [entry(kind, F.col(key), F.col(name) if name else no_name) for kind, (key, name) in KEYED_KINDS.items()]
+    entries += [F.when(F.col(flag) == 1, entry("slot", F.lit(i))) for i, flag in enumerate(SLOT_FLAGS)]
+    rows = trips.select(MONTH, "trip_duration", "trip_distance", F.explode(F.array(*entries)).alias("entry")).where("entry IS NOT NULL")
+    whole = F.col("entry.kind") == "month"
+    return merge_counts(
+        rows.select(
+            MONTH,
+            "entry.*",
+            F.lit(1).alias("trips"),
+            F.when(whole, F.col("trip_duration").cast("bigint")).alias("duration_sum"),
+            F.when(whole, F.col("trip_distance").cast("double")).alias("distance_sum"),
+        )
     )
-    frame = _month_frame(partials, base, months)
-    merged = (
-        partials.where(F.col("part") != BASE_PART)
-        .groupBy(MONTH, "part", "key")
-        .agg(F.sum("trips").alias("trips"), F.min("name").alias("station_name"))
+
+
+def kpis_from_partials(counts: DataFrame, months: list[str] | DataFrame | None = None) -> DataFrame:
+    """Indicator rows from partial counts, equal to :func:`monthly_kpis` over the same trips.
+
+    Keys are ranked within their month and kind, and each month's ranked keys
+    are gathered into its row: ten of a kind, but all of the few generations,
+    genders and slots.
+    """
+    window = Window.partitionBy(MONTH, "kind").orderBy(F.desc("trips"), F.asc_nulls_last("key"))
+    ranked = merge_counts(counts).withColumn("rank", F.row_number().over(window))
+    ranked = ranked.where((F.col("rank") <= rankings.TOP_K) | F.col("kind").isin("generation", "gender", "slot"))
+
+    def total(kind: str, value: str | Column, key: int | None = None) -> Column:
+        chosen = F.col("kind") == kind
+        return F.max(F.when(chosen if key is None else chosen & (F.col("key") == key), value if isinstance(value, Column) else F.col(value)))
+
+    def listed(kind: str, column: str) -> Column:
+        first, last = KPI_LIST_TYPES[column].elementType.names
+        shown = "name" if KEYED_KINDS[kind][1] else "key"
+        items = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("rank", F.col(shown).alias(first), F.col("trips").alias(last)))))
+        return F.transform(items, lambda x: F.struct(x[first].alias(first), x[last].alias(last))).cast(KPI_LIST_TYPES[column]).alias(column)
+
+    lists = {"age": "age_share", "generation": "generation_share", "bike": "top_used_bikes", "start": "top_start_stations", "end": "top_end_stations"}
+    base = ranked.groupBy(MONTH).agg(
+        total("month", F.col("duration_sum") / F.col("trips")).alias("mean_duration"),
+        total("month", F.col("distance_sum") / F.col("trips")).alias("mean_distance"),
+        *[F.coalesce(total("gender", "trips", code), F.lit(0)).alias(label) for label, code in GENDER_LABELS],
+        *[F.coalesce(total("slot", "trips", i), F.lit(0)).alias(f"slot_{i}") for i in range(len(SLOT_FLAGS))],
+        *[listed(kind, column) for kind, column in lists.items()],
     )
-    ranked = {}
-    for part, (key, _) in RANKED_PARTS.items():
-        counted = merged.where(F.col("part") == part).select(
-            MONTH, F.col("key").alias(key), "trips", "station_name"
-        )
-        k = None if part == "generation" else rankings.TOP_K
-        ranked[part] = rankings.rank_counted(counted, key, k, ["station_name"])
-    return _assemble(frame, base, _packed_rankings(ranked))
+    if months is not None:
+        base = _month_frame(counts, base, months).join(base, MONTH, "left")
+    slots = [F.col(f"slot_{i}") for i in range(len(SLOT_FLAGS))]
+    return base.select(
+        MONTH,
+        duration_minutes(F.col("mean_duration")).alias("avg_trip_duration"),
+        mean_distance(F.col("mean_distance")).alias("avg_trip_distance"),
+        gender_share(F.col("m"), F.col("w"), F.col("d")).alias("gender_share"),
+        *[F.coalesce(F.col(c), F.array().cast(KPI_LIST_TYPES[c])).alias(c) for c in lists.values()],
+        timeslot_share(slots).alias("time_slots"),
+    ).select(*KPI_COLUMNS)
+
+
+def monthly_kpis(trips: DataFrame, months: list[str] | DataFrame | None = None) -> DataFrame:
+    """The ten-column indicator row of every month, from one pass over final trips.
+
+    ``months`` defaults to the months present in ``trips``; a listed month
+    without trips gets ``0``, ``0.0`` and empty lists. Rankings break ties by
+    ascending key and label stations with their smallest name.
+    """
+    if months is not None and not isinstance(months, DataFrame):
+        trips = trips.where(F.col(MONTH).isin(sorted(set(months))))
+    return kpis_from_partials(partial_counts(trips), months)
 
 
 def combine_kpis(frames: list[DataFrame]) -> DataFrame:
