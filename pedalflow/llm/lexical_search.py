@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +35,8 @@ SHARD_CELLS = 1 << 23
 BLOCK_TEXTS = 32
 
 
-@dataclass(frozen=True)
-class Terms:
-    """The terms of the items of one pass: ascending hashes, and those of each item by number."""
-
-    hashes: np.ndarray
-    items: list[np.ndarray]
+#: The terms of the items of one pass: ascending hashes, and those of each item by number.
+Terms = tuple[np.ndarray, list[np.ndarray]]
 
 
 def item_terms(items: DataFrame, item_column: str, text_column: str) -> DataFrame:
@@ -61,7 +56,7 @@ def _postings(texts: DataFrame, terms, kind: T.DataType) -> DataFrame:
     """Each text's length in terms, and which of the wanted terms it has how often."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = terms.value.hashes
+        known = terms.value[0]
         for batch in batches:
             for piece in pieces(batch, "text"):
                 words = hash_words(piece.column(1), letter_values(SEPARATORS))
@@ -93,9 +88,9 @@ class Search:
     """The best texts so far for each item, kept over the shards of a task."""
 
     def __init__(self, terms: Terms, weights: np.ndarray, most: int):
-        self.terms, self.weights, self.most = terms, weights.astype(np.float64), most
-        self.best: list[list[tuple]] = [[] for _ in terms.items]
-        self.floor = np.ones(len(terms.items))
+        self.items, self.weights, self.most = terms[1], weights.astype(np.float64), most
+        self.best: list[list[tuple]] = [[] for _ in self.items]
+        self.floor = np.ones(len(self.items))
         self.axes = np.random.default_rng(1).choice([-1.0, 1.0], (len(weights), 16))
 
     def add(self, ids: list, table: np.ndarray) -> None:
@@ -105,24 +100,24 @@ class Search:
         """
         highest = table.max(0) * self.weights
         needed: dict[int, list[int]] = {}
-        for item, own in enumerate(self.terms.items):
+        for item, own in enumerate(self.items):
             # Texts that have only the lightest terms can't reach the floor, so those lists aren't needed.
             order = own[np.argsort(highest[own], kind="stable")]
             for term in order[np.searchsorted(np.cumsum(highest[order]), self.floor[item]) :].tolist():
                 needed.setdefault(term, []).append(item)
         places = (table * self.weights) @ self.axes
         places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
-        found: list[list[tuple[float, np.ndarray]]] = [[] for _ in self.terms.items]
+        found: list[list[tuple[float, np.ndarray]]] = [[] for _ in self.items]
         for term, items in needed.items():
             members = np.flatnonzero(table[:, term])
             if not len(members):
                 continue
             ordered, starts = blocks(members, places)
-            columns = np.unique(np.concatenate([self.terms.items[item] for item in items]))
+            columns = np.unique(np.concatenate([self.items[item] for item in items]))
             summary = np.maximum.reduceat(table[np.ix_(ordered, columns)], starts, axis=0)
             ends = np.append(starts[1:], len(ordered))
             for item in items:
-                own = self.terms.items[item]
+                own = self.items[item]
                 bounds = summary[:, np.searchsorted(columns, own)] @ self.weights[own]
                 for block in np.flatnonzero(bounds >= self.floor[item]).tolist():
                     found[item].append((bounds[block], ordered[starts[block] : ends[block]]))
@@ -131,7 +126,7 @@ class Search:
             self._score(item, held, ids, table)
 
     def _score(self, item: int, held: list[tuple[float, np.ndarray]], ids: list, table: np.ndarray) -> None:
-        own = self.terms.items[item]
+        own = self.items[item]
         seen = np.zeros(len(ids), bool)
         at = 0
         while at < len(held) and held[at][0] >= self.floor[item]:
@@ -210,7 +205,7 @@ def search_texts(documents: DataFrame, items: DataFrame, id_column: str = "doc_i
         if not rows:
             continue
         hashes = np.unique(np.concatenate([np.array(r["terms"], np.int64).view(np.uint64) for r in rows]))
-        terms = spark.sparkContext.broadcast(Terms(hashes, [np.searchsorted(hashes, np.sort(np.array(r["terms"], np.int64).view(np.uint64))) for r in rows]))
+        terms = spark.sparkContext.broadcast((hashes, [np.searchsorted(hashes, np.sort(np.array(r["terms"], np.int64).view(np.uint64))) for r in rows]))
         postings = saved(_postings(texts, terms, kind), "postings")
         count, length = postings.where("n > 0").agg(F.count(F.lit(1)), F.sum("n")).first()
         if not count:

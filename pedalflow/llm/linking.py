@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.tables import components, has_bit, key_bits, saved
+from pedalflow.llm.tables import components, discard, has_bit, key_bits, saved
 from pedalflow.llm.words import WHITE_SPACE, hash_words, letter_values, mix, pieces, shingle_sets
 
 #: A text's outline has a count for about every two to four of its shingles.
@@ -115,10 +115,13 @@ def _linked_pairs(texts: DataFrame, pairs: DataFrame, shapes: DataFrame, size: i
     sets = saved(described(texts, size, nodes), "shingle-sets")
     both = left.join(sets.toDF("node", "n_left", "left"), "node").join(sets.toDF("pivot", "n_right", "right"), "pivot")
     shared = F.size(F.array_intersect("left", "right"))
-    return both.where(100 * shared >= percent * (F.col("n_left") + F.col("n_right") - shared)).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    alike = 100 * shared >= percent * (F.col("n_left") + F.col("n_right") - shared)
+    found = saved(both.where(alike).select(F.col("node").alias("a"), F.col("pivot").alias("b")), "links")
+    discard(left, sets)
+    return found
 
 
-def rare_first(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+def rare_first(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """The shingles that each of the given sets shares with others of them, rarest first.
 
     Returns ``node``, ``n``, ``lone`` (how many of its shingles no other set
@@ -129,7 +132,9 @@ def rare_first(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> D
     counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     order = F.transform(F.sort_array(F.collect_list(F.struct("sets", "shingle"))), lambda x: x["shingle"])
     shared = rows.join(counts, "shingle").groupBy("node").agg(order.alias("shingles"))
-    return held.select("node", "n").join(shared, "node").select("node", "n", (F.col("n") - F.size("shingles")).alias("lone"), "shingles")
+    ranked = saved(held.select("node", "n").join(shared, "node").select("node", "n", (F.col("n") - F.size("shingles")).alias("lone"), "shingles"), "rare-shingles")
+    discard(held)
+    return ranked
 
 
 def _dealt_out(now: DataFrame, ranked: DataFrame, depth: int, percent: int) -> DataFrame:
@@ -178,16 +183,17 @@ def linked_sets(texts: DataFrame, entries: DataFrame, size: int, percent: int) -
         pairs = some.where("root != main.root").select("entry", F.col("node").alias("a"), "root").join(some.select("entry", F.col("node").alias("b"), F.col("root").alias("other")), "entry")
         pairs = pairs.where("root != other").select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("pivot"))
         pairs = pairs.unionByName(large.where("root != first.root").select("node", F.col("first.node").alias("pivot"))).distinct()
-        found = saved(_linked_pairs(texts, pairs, shapes, size, percent), "links")
+        found = _linked_pairs(texts, pairs, shapes, size, percent)
         if roots is None or not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             roots = components(links)
         now = large.drop("root", "first", "sets", "main").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         now = saved(shared_only(now, "root"), "apart")
+        discard(members)
         if now.isEmpty():
             return roots
         if ranked is None:
-            ranked = saved(rare_first(texts, now.select("node").distinct(), size, percent), "rare-shingles")
+            ranked = rare_first(texts, now.select("node").distinct(), size)
             now = now.select("node", "ties", "root").distinct().withColumns({"entry": F.lit(0).cast("long"), "place": F.lit(-1)})
         depth += 1
         now = saved(_dealt_out(now, ranked, depth, percent), "shared-entries")

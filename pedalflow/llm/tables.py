@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 from pedalflow.session import work_dir
 
 FILTER_BITS = 1 << 27
+_folders: dict[int, tuple[DataFrame, str]] = {}
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -20,15 +19,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[id(stored)] = (stored, path)
+    return stored
+
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`saved` wrote in this run, once later steps are stored."""
+    for table in tables:
+        _, path = _folders.pop(id(table))
+        jvm = table.sparkSession.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
-@dataclass(frozen=True)
-class KeyBits:
-    """A set of 64-bit keys as bits of a table of fixed size, of which only used words are kept."""
 
-    places: np.ndarray
-    bits: np.ndarray
+#: Used words of a table of bits: their places, in ascending order, and their bits.
+KeyBits = tuple[np.ndarray, np.ndarray]
 
 
 def key_bits(keys: DataFrame, column: str) -> KeyBits:
@@ -40,17 +46,18 @@ def key_bits(keys: DataFrame, column: str) -> KeyBits:
     place = F.col(column).bitwiseAND(FILTER_BITS - 1)
     bit = F.expr(f"shiftleft(1L, cast({column} & 31 AS int))")
     rows = keys.where(F.col(column).isNotNull()).groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow().sort_by("word")
-    return KeyBits(rows.column("word").to_numpy().astype(np.int32), rows.column("bits").to_numpy().astype(np.uint32))
+    return rows.column("word").to_numpy().astype(np.int32), rows.column("bits").to_numpy().astype(np.uint32)
 
 
 def has_bit(chosen: KeyBits, keys: np.ndarray) -> np.ndarray:
     """Whether the bit of each key is set by ``key_bits``."""
-    if not len(chosen.places):
+    places, bits = chosen
+    if not len(places):
         return np.zeros(len(keys), bool)
     place = keys.astype(np.int64) & (FILTER_BITS - 1)
     word = (place >> 5).astype(np.int32)
-    at = np.minimum(np.searchsorted(chosen.places, word), len(chosen.places) - 1)
-    return (chosen.places[at] == word) & ((chosen.bits[at] >> (place & 31).astype(np.uint32)) & 1 == 1)
+    at = np.minimum(np.searchsorted(places, word), len(places) - 1)
+    return (places[at] == word) & ((bits[at] >> (place & 31).astype(np.uint32)) & 1 == 1)
 
 
 def components(edges: DataFrame) -> DataFrame:
