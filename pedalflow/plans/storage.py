@@ -205,8 +205,8 @@ SELECT year_month FROM m WHERE year_month NOT IN (SELECT year_month FROM kpi_his
 """
 
 
-def quarantine_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected raw rows with their reason, stored by file month and read back.
+def stored_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw rows with ``reason`` and month, stored by file month and read back.
 
     The kept and rejected counts are observed while the quarantine is
     written and must add up to the input rows.
@@ -219,8 +219,18 @@ def quarantine_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame
     schema = T.StructType(
         [*TRIP_ROWS_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField(MONTH, T.StringType())]
     )
-    stored = spark.read.schema(schema).parquet(path)
-    return stored.select(*[c.name for c in TRIP_ROWS_SCHEMA.fields], "reason")
+    return spark.read.schema(schema).parquet(path)
+
+
+def quarantine_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored rejected raw rows with their reason."""
+    return stored_rejections(spark, tables_dir).select(*[c.name for c in TRIP_ROWS_SCHEMA.fields], "reason")
+
+
+def rejected_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rejected rows per file month and reason, to watch the quality of the exports."""
+    counted = stored_rejections(spark, tables_dir).groupBy(MONTH, "reason")
+    return counted.agg(F.count(F.lit(1)).alias("rejected_rows"))
 
 
 QUARANTINE_REJECTED_TRIPS_SQL = f"""
@@ -233,6 +243,12 @@ SELECT * FROM (
 """
 
 
+REJECTED_TRIP_SUMMARY_SQL = f"""
+SELECT {MONTH_SQL} AS year_month, reason, count(*)::BIGINT AS rejected_rows
+FROM ({QUARANTINE_REJECTED_TRIPS_SQL}) GROUP BY ALL
+"""
+
+
 def station_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station table of the stored final trips, merged with the newly cleaned raw trips.
 

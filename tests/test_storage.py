@@ -26,6 +26,7 @@ PAIRS = {
     "combine_kpi_report": (S.combine_kpi_report, S.COMBINE_KPI_REPORT_SQL),
     "refresh_final_months": (S.refresh_final_months, S.REFRESH_FINAL_MONTHS_SQL),
     "missing_kpi_months": (S.missing_kpi_months, S.MISSING_KPI_MONTHS_SQL),
+    "rejected_trip_summary": (S.rejected_trip_summary, S.REJECTED_TRIP_SUMMARY_SQL),
     "quarantine_rejected_trips": (S.quarantine_rejected_trips, S.QUARANTINE_REJECTED_TRIPS_SQL),
     "station_dimension_upsert": (S.station_dimension_upsert, S.STATION_DIMENSION_UPSERT_SQL),
     "scan_final_trips": (S.scan_final_trips, S.SCAN_FINAL_TRIPS_SQL),
