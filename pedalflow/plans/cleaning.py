@@ -17,7 +17,7 @@ from pedalflow.functions.rider import rider_age as age_of
 from pedalflow.functions.rider import rider_generation as generation_of
 from pedalflow.functions.timeslots import hour_slot as slot_of
 from pedalflow.functions.timeslots import timeslot_flags as flags_of
-from pedalflow.operators import bikes, quality, routes
+from pedalflow.operators import bikes, quality, routes, sweeps
 from pedalflow.operators import cleaning as C
 from pedalflow.schemas import COORD_COLUMNS, MONTH, SLOT_FLAGS, SOURCE_FILE, TRIP_ROWS_SCHEMA
 from pedalflow.session import read_table
@@ -417,3 +417,42 @@ WITH k AS (
 SELECT bike_id, year_month, count(*)::BIGINT AS trips, count_if(coalesce(f <> prev_o, false))::BIGINT AS relocations
 FROM l GROUP BY bike_id, year_month
 """
+
+
+def peak_trips_underway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trips underway at one moment of each day: how many bikes the fleet needs."""
+    return sweeps.peak_trips_underway(trip_rows(spark, tables_dir))
+
+
+# Counts the trips underway at every event and every midnight.
+PEAK_TRIPS_UNDERWAY_SQL = f"""
+WITH k AS (SELECT DISTINCT * FROM trip_rows WHERE {KEPT_SQL}),
+t AS (SELECT * FROM (SELECT {_ts('starttime')} AS s, {_ts('stoptime')} AS e FROM k) WHERE e > s),
+midnights AS (SELECT unnest(generate_series(date_trunc('day', min(s))::TIMESTAMP, max(e), INTERVAL 1 DAY)) AS instant FROM t),
+events AS (SELECT s AS instant, 1 AS n FROM t UNION ALL SELECT e, -1 FROM t UNION ALL SELECT instant, 0 FROM midnights),
+levels AS (SELECT instant, sum(sum(n)) OVER (ORDER BY instant) AS n FROM events GROUP BY instant)
+SELECT instant::DATE AS day, n::BIGINT AS peak_trips, instant AS peak_time FROM levels WHERE n > 0
+QUALIFY row_number() OVER (PARTITION BY instant::DATE ORDER BY n DESC, instant) = 1
+"""
+
+
+def station_morning_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes and free docks each station needs at midnight, so that it is never empty or full that day."""
+    return sweeps.station_daily_stock(trip_rows(spark, tables_dir))
+
+
+STATION_MORNING_STOCK_SQL = f"""
+WITH k AS (SELECT DISTINCT * FROM trip_rows WHERE {KEPT_SQL}),
+moves AS (
+  SELECT {_int('start_station_id')} AS station_id, {_ts('starttime')} AS instant, 1 AS departed, 0 AS arrived FROM k
+  UNION ALL SELECT {_int('end_station_id')}, {_ts('stoptime')}, 0, 1 FROM k
+),
+levels AS (
+  SELECT station_id, instant::DATE AS day, sum(departed) AS d, sum(arrived) AS a,
+         sum(sum(arrived) - sum(departed)) OVER (PARTITION BY station_id, instant::DATE ORDER BY instant) AS change
+  FROM moves WHERE station_id IS NOT NULL GROUP BY station_id, instant
+)
+SELECT station_id, day, sum(d)::BIGINT AS departures, sum(a)::BIGINT AS arrivals,
+       greatest(max(-change), 0)::BIGINT AS bikes_needed, greatest(max(change), 0)::BIGINT AS docks_needed
+FROM levels GROUP BY station_id, day
+"""

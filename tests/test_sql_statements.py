@@ -34,6 +34,8 @@ PAIRS = {
     "monthly_trip_counts": (C.monthly_trip_counts, C.MONTHLY_TRIP_COUNTS_SQL),
     "hourly_departures": (C.hourly_departures, C.HOURLY_DEPARTURES_SQL),
     "bike_relocations": (C.bike_relocations, C.BIKE_RELOCATIONS_SQL),
+    "peak_trips_underway": (C.peak_trips_underway, C.PEAK_TRIPS_UNDERWAY_SQL),
+    "station_morning_stock": (C.station_morning_stock, C.STATION_MORNING_STOCK_SQL),
     "avg_trip_duration": (I.avg_trip_duration, I.AVG_TRIP_DURATION_SQL),
     "avg_trip_distance": (I.avg_trip_distance, I.AVG_TRIP_DISTANCE_SQL),
     "gender_counts": (I.gender_counts, I.GENDER_COUNTS_SQL),
