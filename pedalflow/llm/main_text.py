@@ -41,6 +41,9 @@ PARTS = re.compile(
 )
 CONTENT = re.compile(r"(?:article|post|entry|story|content|main)(?:[-_](?:body|content|text))?", re.IGNORECASE)
 
+#: The beginning of markup. Behind the last ``>`` of a page it is never closed and shows nothing.
+MARKUP = re.compile("<[A-Za-z/!?]")
+
 #: Strength of the tie between neighbours, and between blocks of one element.
 NEIGHBOURS = 0.3
 SAME_ELEMENT = 1.0
@@ -132,7 +135,8 @@ class _Blocks(HTMLParser):
         if text:
             tag, evidence, number, _ = self.open[-1]
             words = min(text.count(" ") + 1, 40)
-            own = words / 10 - 0.8 - 4 * min(1.0, self.linked / len(text)) + (0.5 if tag in ("p", "h1", "blockquote", "pre") else 0.0)
+            # Few words speak against a block only where links do too. Without links it outweighs the ties to both neighbours.
+            own = words / 10 + (-0.8 - 4 * min(1.0, self.linked / len(text)) if self.linked else 2 * NEIGHBOURS) + (0.5 if tag in ("p", "h1", "blockquote", "pre") else 0.0)
             parent = self.open[-2][2] if len(self.open) > 1 and tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else number
             self.blocks.append((text, evidence + own, parent))
         self.text, self.linked = [], 0
@@ -186,7 +190,8 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     page = _Blocks()
-    page.feed(html)
+    unclosed = MARKUP.search(html, html.rfind(">") + 1)
+    page.feed(html[: unclosed.start()] if unclosed else html)
     page.close()
     page.end_block()
     if not page.blocks:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 from pedalflow.llm.chat_turns import EMPTY, JOIN, NAME, OPEN, CLOSE, RELABEL, ROLES, costs, format_chats
 from pedalflow.llm.license_scan import TEMPLATES, Templates, scan_licenses
@@ -23,6 +24,18 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert main_text("<nav>a</nav>") == main_text("") == main_text(None) == main_text("</p></div><!-- x") == ""
 
 
+def test_short_articles_without_article_markup_are_kept():
+    assert main_text("<h1>Title</h1><p>Hello world.</p>") == "Title\nHello world."
+    assert main_text("<ul class=menu><li><a href=a>Home</a></ul><div>One line. And two. Now three.</div><footer>x</footer>") == "One line. And two. Now three."
+
+
+def test_tags_that_never_close_take_no_time():
+    begun = time.monotonic()
+    assert main_text("<p>Some text, 3 < 5" + "<a " * 35_000) == "Some text, 3 < 5"
+    assert main_text("<p>Some text</p>" + '<a "' * 25_000) == "Some text"
+    assert time.monotonic() - begun < 1
+
+
 def test_the_cut_costs_no_more_than_any_labelling():
     dice = random.Random(3)
     for _ in range(200):
