@@ -70,6 +70,17 @@ LEAST_SAVED = 5
 #: Wordings of up to so many words must stand unchanged; longer ones may differ in a tenth.
 EXACT_WORDS = 11
 
+#: An expression of licence identifiers behind the usual tag of source files.
+TAGGED = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+-]*\)*)*)")
+#: Identifiers and short names that stand for one licence anywhere in a text.
+SHORT = re.compile(
+    r"(?<![\w-])(?:(?P<name>[AL]?GPL|MPL|Apache)(?:[- ]?v|-)(?P<version>\d(?:\.\d)?)(?:-only|-or-later|\+)?|(?P<bsd>BSD-[23]-Clause)"
+    r"|(?:CC[- ]BY|Creative Commons Attribution)(?P<terms>(?:-(?:NC|SA|ND|NonCommercial|ShareAlike|NoDerivatives|NoDerivs))*)[- ](?P<cc>\d\.\d))(?![\w-]|\.\d)"
+)
+#: Every text with one of either has one of these.
+SHORT_MARKERS = "SPDX-License-Identifier|GPL|MPL|Apache|BSD-|CC[- ]BY|Creative Commons"
+CC_TERMS = {"NonCommercial": "NC", "ShareAlike": "SA", "NoDerivatives": "ND", "NoDerivs": "ND"}
+
 _WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 
 
@@ -77,6 +88,26 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def identified(text: str) -> set[str]:
+    """Licences that a text names by an identifier, such as ``GPLv3`` or ``CC BY-SA 3.0``.
+
+    Whether later versions are allowed makes no difference to the name.
+    """
+    found = set()
+    for tag in TAGGED.finditer(text):
+        expression = re.sub(r"\s+WITH\s+\S+", "", tag[1])
+        found.update(re.sub(r"-only$|-or-later$|\+$", "", name.strip("().")) for name in re.split(r"\s+(?:AND|OR)\s+", expression))
+    for short in SHORT.finditer(text):
+        if short["name"]:
+            found.add(f"{short['name']}-{short['version']}" + ("" if "." in short["version"] else ".0"))
+        elif short["bsd"]:
+            found.add(short["bsd"])
+        else:
+            terms = [CC_TERMS.get(term, term) for term in short["terms"].split("-")[1:]]
+            found.add("-".join(["CC-BY", *terms, short["cc"]]))
+    return found
+
+
 def markers(templates: tuple[tuple[str, str], ...]) -> str:
     """Pattern of the words around which wordings are sought.
 
@@ -121,7 +152,7 @@ class Templates:
 
     def find(self, text: str) -> dict[str, int]:
         """Confirmed licences of a text and the number of words in which each differs."""
-        found: dict[str, int] = {}
+        found: dict[str, int] = dict.fromkeys(identified(text), 0)
         seen: set[tuple[str, bool]] = set()
         passed = -1
         for marker in self.markers.finditer(text):
@@ -170,7 +201,8 @@ def differences(wording: str, words: list[str], fixed: list[tuple[int, int]]) ->
 def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """The licences that each text names or quotes.
 
-    ``templates`` has names of licences with one wording each, as ``TEMPLATES``.
+    ``templates`` has names of licences with one wording each, as ``TEMPLATES``;
+    identifiers such as ``GPL-3.0-or-later`` are found besides.
     Returns for every row the id, ``licenses`` (sorted names) and ``n_changed``,
     the words in which their wordings differ. A null or empty text has none.
     Repeated rows are scanned alike; other columns are ignored.
@@ -184,7 +216,7 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([sorted(x) for x in found], pa.list_(pa.string())), pa.array([sum(x.values()) for x in found], pa.int64())], ["id", "licenses", "n_changed"])
 
     text = F.col(text_column).cast("string")
-    texts = documents.select(F.col(id_column).alias("id"), F.when(text.rlike(markers(templates)), text).alias("text"))
+    texts = documents.select(F.col(id_column).alias("id"), F.when(text.rlike(f"{markers(templates)}|{SHORT_MARKERS}"), text).alias("text"))
     return texts.mapInArrow(apply, T.StructType([texts.schema["id"], *T.StructType.fromDDL("licenses array<string>, n_changed long").fields])).withColumnRenamed("id", id_column)
 
 

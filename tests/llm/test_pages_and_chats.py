@@ -130,6 +130,21 @@ def test_usual_notices_and_untitled_texts_of_licences(spark):
     assert [r.licenses for r in scan_licenses(rows).orderBy("doc_id").collect()] == list(texts.values())
 
 
+def test_identifiers_of_licences(spark):
+    texts = {
+        "# SPDX-License-Identifier: MIT": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR Apache-2.0 */": ["Apache-2.0", "GPL-2.0"],
+        "Free under GPLv3.": ["GPL-3.0"],
+        "GPL-3.0-or-later": ["GPL-3.0"],
+        "LGPLv2.1+ or MPL-2.0": ["LGPL-2.1", "MPL-2.0"],
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported": ["CC-BY-NC-SA-3.0"],
+        "photo: CC BY 2.5, text: CC-BY-SA-4.0": ["CC-BY-2.5", "CC-BY-SA-4.0"],
+        "An Apache helicopter, 2.0 times as fast; GPL-30; the CC by 4.0 others": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.licenses for r in scan_licenses(rows).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_licences_of_the_caller(spark):
     rows = spark.createDataFrame([(1, "Take it under the Harbour Terms 2 if you like."), (2, "under the MIT License")], "doc_id int, text string")
     assert [r.licenses for r in scan_licenses(rows, templates=(("Harbour-2", "Harbour Terms 2"),)).orderBy("doc_id").collect()] == [["Harbour-2"], []]
