@@ -19,6 +19,12 @@ WHITE_SPACE = "\t\n\x0b\x0c\r "
 #: A menu can have its entries on lines of their own: the most words of such a line, and the least lines.
 ENTRY_WORDS = 4
 ENTRY_LINES = 4
+#: Words of links in menus. Two entries and one in four must have one; other short lines may be verse, code or a list.
+LINKS = (
+    r"(?i)\b(?:home|menu|shop|cart|checkout|log ?(?:in|out)|sign ?(?:in|up)|register|account|contact|about|search|help|faq|news|blog|products|services|support|careers|sitemap|archive|next|previous"
+    r"|startseite|kontakt|anmelden|suche|warenkorb|impressum|accueil|connexion|panier|recherche|inicio|contacto|buscar|carrito)\b"
+)
+LEAST_LINKS = 2
 #: Marks at the end of a line of prose, and what may follow them.
 CLOSING = ".!?…:;,"
 AFTER_CLOSING = "\"'”’»)]"
@@ -57,17 +63,21 @@ def line_fails(line: Column) -> Column:
 def menu_entries(lines: Column) -> Column:
     """For every line ``e`` if it is an entry of a menu with one entry on each line, else another letter.
 
-    Entries are short lines without closing punctuation that follow each other;
-    empty lines may stand between them.
+    Entries are short lines without closing punctuation that follow each other,
+    some of them with usual words of links; empty lines may stand between them.
     """
 
     def kind(line: Column) -> Column:
         short = _count(F.trim(line), " ") < ENTRY_WORDS
         last = F.substring(F.rtrim(line, F.lit(WHITE_SPACE + AFTER_CLOSING)), -1, 1)
-        return F.when(F.length(_without(line, WHITE_SPACE)) == 0, " ").when(short & ~last.isin(*CLOSING), "s").otherwise("p")
+        return F.when(F.length(_without(line, WHITE_SPACE)) == 0, " ").when(short & ~last.isin(*CLOSING), F.when(line.rlike(LINKS), "m").otherwise("s")).otherwise("p")
 
-    runs = F.regexp_extract_all(F.array_join(F.transform(lines, kind), ""), F.lit("p+|[s ]+"), F.lit(0))
-    return F.split(F.array_join(F.transform(runs, lambda run: F.when(_count(run, "s") >= ENTRY_LINES, F.translate(run, "s", "e")).otherwise(run)), ""), "")
+    def menu(run: Column) -> Column:
+        links, entries = _count(run, "m"), _count(run, "ms")
+        return (entries >= ENTRY_LINES) & (links >= LEAST_LINKS) & (4 * links >= entries)
+
+    runs = F.regexp_extract_all(F.array_join(F.transform(lines, kind), ""), F.lit("p+|[ms ]+"), F.lit(0))
+    return F.split(F.array_join(F.transform(runs, lambda run: F.when(menu(run), F.translate(run, "ms", "ee")).otherwise(run)), ""), "")
 
 
 def judge_lines(documents: DataFrame, text_column: str = "text") -> DataFrame:

@@ -100,6 +100,15 @@ def test_menus_without_bars_are_dropped(spark):
         assert "Item" not in found[10 + i].clean_text and prose in found[10 + i].clean_text
 
 
+def test_verse_code_and_lists_are_kept(spark):
+    verse = "\n".join(f"The tide {w} over\nA boat named {w}\n" for w in "runs turns falls waits climbs sleeps bends rests".split())
+    code = "\n".join(f"value{i} = read({i})\nprint(value{i})" for i in range(20))
+    towns = "\n".join(f"Harbour{i} {1000 + i}" for i in range(40))
+    rows = [(i, text, None) for i, text in enumerate((verse, code, towns))]
+    found = judge_lines(spark.createDataFrame(rows, COLUMNS)).select("row.doc_id", "kept", "clean_text").collect()
+    assert all(r.kept and r.clean_text == rows[r.doc_id][1] for r in found) and len(found) == 3
+
+
 def test_classifier_on_labels_it_has_not_seen(spark, root):
     tables = f"{root}/sf0.01"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
