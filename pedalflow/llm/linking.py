@@ -81,9 +81,14 @@ def shared_only(entries: DataFrame, *apart: str) -> DataFrame:
     return entries.join(mixed, "entry", "left_semi")
 
 
-def described(texts: DataFrame, size: int, nodes: DataFrame, outline: bool = False) -> DataFrame:
-    """``node``, ``n`` and the shingles (or the outline) of the sets named in ``nodes``."""
-    chosen = nodes.sparkSession.sparkContext.broadcast(key_bits(nodes, "node"))
+def described(texts: DataFrame, size: int, nodes: DataFrame, outline: bool = False, among: DataFrame | None = None) -> DataFrame:
+    """``node``, ``n`` and the shingles (or the outline) of the sets named in ``nodes``.
+
+    With ``among``, a table of shingles, most of the other ones are left out.
+    """
+    context = nodes.sparkSession.sparkContext
+    chosen = context.broadcast(key_bits(nodes, "node"))
+    listed = None if among is None else context.broadcast(key_bits(among, "shingle"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,13 +96,43 @@ def described(texts: DataFrame, size: int, nodes: DataFrame, outline: bool = Fal
                 shingles, first, keys = text_sets(piece, size)
                 sizes = np.diff(first)
                 taken = has_bit(chosen.value, keys) & (sizes > 0)
-                mine, ends = shingles[np.repeat(taken, sizes)], np.concatenate([[0], np.cumsum(sizes[taken])])
-                shape = pa.array(outlines(mine, ends), pa.binary()) if outline else long_lists(mine, ends)
+                held = np.repeat(taken, sizes)
+                if listed is not None:
+                    held[held] = has_bit(listed.value, shingles[held].view(np.int64))
+                ends = np.concatenate([[0], np.cumsum(held)])[first]
+                ends = np.concatenate([[0], ends[1:][taken]])
+                shape = pa.array(outlines(shingles[held], ends), pa.binary()) if outline else long_lists(shingles[held], ends)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[taken]), pa.array(sizes[taken]), shape], ["node", "n", "shape"])
 
     return texts.select("text").mapInArrow(apply, "node long, n long, shape " + ("binary" if outline else "array<long>")).dropDuplicates(["node"])
 
 
+def repeated_shingles(texts: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
+    """``shingle`` and ``texts`` for the shingles that several texts of the sets in ``nodes`` have.
+
+    A task counts copies of a text once; those of other tasks count again.
+    """
+    chosen = nodes.sparkSession.sparkContext.broadcast(key_bits(nodes, "node"))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                shingles, first, keys = text_sets(piece, size)
+                sizes = np.diff(first)
+                taken = has_bit(chosen.value, keys) & (sizes > 0)
+                for i in np.flatnonzero(taken).tolist():
+                    key = int(keys[i])
+                    taken[i] = key not in seen
+                    seen.add(key)
+                if len(seen) > 1_000_000:
+                    seen.clear()
+                yield pa.RecordBatch.from_arrays([pa.array(shingles[np.repeat(taken, sizes)].view(np.int64))], ["shingle"])
+
+    rows = texts.select("text").mapInArrow(apply, "shingle long")
+    return rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+
+
 def _linked_pairs(texts: DataFrame, pairs: DataFrame, shapes: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of ``node`` and ``pivot`` that reach the threshold, as ``a`` and ``b``.
 
@@ -124,16 +159,16 @@ def _linked_pairs(texts: DataFrame, pairs: DataFrame, shapes: DataFrame, size: i
 def rare_first(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """The shingles that each of the given sets shares with others of them, rarest first.
 
-    Returns ``node``, ``n``, ``lone`` (how many of its shingles no other set
-    has; these would come before all others) and ``shingles``.
+    Returns ``node``, ``n``, ``lone`` (how many of its shingles stand in no
+    other text; these would come before all others) and ``shingles``. Most
+    shingles are lone, so they are counted first and never travel with a set.
     """
-    held = saved(described(texts, size, nodes), "shingle-sets")
-    rows = held.select("node", F.explode("shape").alias("shingle"))
-    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    order = F.transform(F.sort_array(F.collect_list(F.struct("sets", "shingle"))), lambda x: x["shingle"])
-    shared = rows.join(counts, "shingle").groupBy("node").agg(order.alias("shingles"))
-    ranked = saved(held.select("node", "n").join(shared, "node").select("node", "n", (F.col("n") - F.size("shingles")).alias("lone"), "shingles"), "rare-shingles")
-    discard(held)
+    counts = saved(repeated_shingles(texts, size, nodes), "shingle-counts")
+    held = saved(described(texts, size, nodes, among=counts), "shingle-sets")
+    order = F.transform(F.sort_array(F.collect_list(F.struct("texts", "shingle"))), lambda x: x["shingle"])
+    shared = held.select("node", "n", F.explode("shape").alias("shingle")).join(counts, "shingle").groupBy("node", "n").agg(order.alias("shingles"))
+    ranked = saved(shared.select("node", "n", (F.col("n") - F.size("shingles")).alias("lone"), "shingles"), "rare-shingles")
+    discard(counts, held)
     return ranked
 
 

@@ -2,23 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.session import work_dir
 
+FREE_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FILTER_BITS = 1 << 27
 _folders: dict[int, tuple[DataFrame, str]] = {}
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query in this block when the query ends.
+
+    Otherwise they stay until the memory of their plans is reclaimed, and a job
+    of many steps keeps those of all its steps on disk.
+    """
+    before = spark.conf.get(FREE_SHUFFLES_KEY)
+    spark.conf.set(FREE_SHUFFLES_KEY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES_KEY, before)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the session's checkpoint folder and read it back.
 
     Later steps read the stored rows, also when an executor is lost.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with freed_shuffles(df.sparkSession):
+        df.write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[id(stored)] = (stored, path)
     return stored
@@ -45,7 +65,8 @@ def key_bits(keys: DataFrame, column: str) -> KeyBits:
     """
     place = F.col(column).bitwiseAND(FILTER_BITS - 1)
     bit = F.expr(f"shiftleft(1L, cast({column} & 31 AS int))")
-    rows = keys.where(F.col(column).isNotNull()).groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow().sort_by("word")
+    with freed_shuffles(keys.sparkSession):
+        rows = keys.where(F.col(column).isNotNull()).groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow().sort_by("word")
     return rows.column("word").to_numpy().astype(np.int32), rows.column("bits").to_numpy().astype(np.uint32)
 
 
