@@ -82,7 +82,7 @@ def shared_only(entries: DataFrame, *apart: str) -> DataFrame:
 
 
 def described(texts: DataFrame, size: int, nodes: DataFrame, outline: bool = False, among: DataFrame | None = None) -> DataFrame:
-    """``node``, ``n`` and the shingles (or the outline) of the sets named in ``nodes``.
+    """``node``, ``n`` and the shingles (or the outline) of the sets named in ``nodes``, stored.
 
     With ``among``, a table of shingles, most of the other ones are left out.
     """
@@ -104,11 +104,16 @@ def described(texts: DataFrame, size: int, nodes: DataFrame, outline: bool = Fal
                 shape = pa.array(outlines(shingles[held], ends), pa.binary()) if outline else long_lists(shingles[held], ends)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[taken]), pa.array(sizes[taken]), shape], ["node", "n", "shape"])
 
-    return texts.select("text").mapInArrow(apply, "node long, n long, shape " + ("binary" if outline else "array<long>")).dropDuplicates(["node"])
+    rows = texts.select("text").mapInArrow(apply, "node long, n long, shape " + ("binary" if outline else "array<long>")).dropDuplicates(["node"])
+    found = saved(rows, "outlines" if outline else "shingle-sets")
+    chosen.destroy()
+    if listed is not None:
+        listed.destroy()
+    return found
 
 
 def repeated_shingles(texts: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
-    """``shingle`` and ``texts`` for the shingles that several texts of the sets in ``nodes`` have.
+    """``shingle`` and ``texts`` for the shingles that several texts of the sets in ``nodes`` have, stored.
 
     A task counts copies of a text once; those of other tasks count again.
     """
@@ -130,7 +135,9 @@ def repeated_shingles(texts: DataFrame, size: int, nodes: DataFrame) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array(shingles[np.repeat(taken, sizes)].view(np.int64))], ["shingle"])
 
     rows = texts.select("text").mapInArrow(apply, "shingle long")
-    return rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    found = saved(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shingle-counts")
+    chosen.destroy()
+    return found
 
 
 def _linked_pairs(texts: DataFrame, pairs: DataFrame, shapes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -147,7 +154,7 @@ def _linked_pairs(texts: DataFrame, pairs: DataFrame, shapes: DataFrame, size: i
     outlined = pairs.join(shapes.toDF("node", "n_left", "left"), "node").join(shapes.toDF("pivot", "n_right", "right"), "pivot")
     left = saved(outlined.mapInArrow(possible, "node long, pivot long"), "pairs")
     nodes = left.select("node").unionByName(left.select(F.col("pivot").alias("node"))).distinct()
-    sets = saved(described(texts, size, nodes), "shingle-sets")
+    sets = described(texts, size, nodes)
     both = left.join(sets.toDF("node", "n_left", "left"), "node").join(sets.toDF("pivot", "n_right", "right"), "pivot")
     shared = F.size(F.array_intersect("left", "right"))
     alike = 100 * shared >= percent * (F.col("n_left") + F.col("n_right") - shared)
@@ -163,8 +170,8 @@ def rare_first(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     other text; these would come before all others) and ``shingles``. Most
     shingles are lone, so they are counted first and never travel with a set.
     """
-    counts = saved(repeated_shingles(texts, size, nodes), "shingle-counts")
-    held = saved(described(texts, size, nodes, among=counts), "shingle-sets")
+    counts = repeated_shingles(texts, size, nodes)
+    held = described(texts, size, nodes, among=counts)
     order = F.transform(F.sort_array(F.collect_list(F.struct("texts", "shingle"))), lambda x: x["shingle"])
     shared = held.select("node", "n", F.explode("shape").alias("shingle")).join(counts, "shingle").groupBy("node", "n").agg(order.alias("shingles"))
     ranked = saved(shared.select("node", "n", (F.col("n") - F.size("shingles")).alias("lone"), "shingles"), "rare-shingles")
@@ -206,7 +213,7 @@ def linked_sets(texts: DataFrame, entries: DataFrame, size: int, percent: int) -
     now = saved(shared_only(entries, "node"), "shared-entries")
     ties = now.groupBy("node").agg(F.count(F.lit(1)).alias("ties"))
     now = now.join(ties, "node").withColumn("root", F.col("node"))
-    shapes = saved(described(texts, size, now.select("node").distinct(), outline=True), "outlines")
+    shapes = described(texts, size, now.select("node").distinct(), outline=True)
     links, roots, ranked, depth = None, None, None, 0
     while True:
         few = FEW * (1 + depth)

@@ -64,10 +64,10 @@ def key_bits(keys: DataFrame, column: str) -> KeyBits:
     that is set may also stand for other keys.
     """
     place = F.col(column).bitwiseAND(FILTER_BITS - 1)
-    bit = F.expr(f"shiftleft(1L, cast({column} & 31 AS int))")
+    bit = F.expr(f"shiftleft(1, cast({column} & 31 AS int))")
     with freed_shuffles(keys.sparkSession):
-        rows = keys.where(F.col(column).isNotNull()).groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow().sort_by("word")
-    return rows.column("word").to_numpy().astype(np.int32), rows.column("bits").to_numpy().astype(np.uint32)
+        rows = keys.where(F.col(column).isNotNull()).groupBy(F.shiftright(place, 5).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow().sort_by("word")
+    return rows.column("word").to_numpy(), rows.column("bits").to_numpy().view(np.uint32)
 
 
 def has_bit(chosen: KeyBits, keys: np.ndarray) -> np.ndarray:
