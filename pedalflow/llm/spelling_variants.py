@@ -49,14 +49,16 @@ def near_words(counted: DataFrame) -> DataFrame:
 
     The longer word gives the chunks. In a word of equal length an edit moves
     nothing; in a shorter one it moves the second chunk by one place. Only the
-    grams at those places are made.
+    grams at those places are made. Each word gives many of them, which Spark's
+    estimate from the size of the stored words leaves out, so it is told not to
+    gather one side on the driver.
     """
     size = F.length("word")
     chunks = counted.select(F.explode(_signatures("word", size, F.lit(0))).alias("key"), F.col("word").alias("a"), F.col("n").alias("n_a"))
     grams = [_signatures("word", size + shift, F.lit(shift)) for shift in (0, 1)]
     grams = counted.select(F.explode(F.concat(*grams)).alias("key"), F.col("word").alias("b"), F.col("n").alias("n_b"))
     ordered = (F.length("a") > F.length("b")) | (F.col("a") < F.col("b"))
-    met = chunks.join(grams, "key").where(ordered & (F.levenshtein("a", "b", 1) == 1))
+    met = chunks.join(grams.hint("merge"), "key").where(ordered & (F.levenshtein("a", "b", 1) == 1))
     return met.select("a", "n_a", "b", "n_b").distinct()
 
 

@@ -61,3 +61,9 @@ def test_empty_and_odd_rows(spark):
     assert group_spellings(word_runs(none)).isEmpty()
     odd = spark.createDataFrame([(None, "Same, same; SAME same5same"), (1, None), (1, "")], "doc_id int, text string")
     assert [r.word for r in word_runs(odd).collect()] == ["same"] * 5
+
+
+def test_stored_words_are_not_gathered_to_find_pairs(spark, scratch_dir, capsys):
+    spark.createDataFrame([(w, n) for w, n in WORDS.items()], "word string, n long").write.parquet(f"{scratch_dir}/words")
+    near_words(spark.read.parquet(f"{scratch_dir}/words")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
