@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm.linking import common_shingles, linked_sets, numbered_groups, text_sets
-from pedalflow.llm.tables import has_bit, key_bits, saved
+from pedalflow.llm.linking import common_shingles, linked_sets, numbered_groups, shared_shingles, text_sets
+from pedalflow.llm.tables import discard, has_bit, key_bits, saved
 from pedalflow.llm.words import mix, pieces
 from pedalflow.session import read_table
 
@@ -140,16 +140,27 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     corpus = max(texts.count(), 1)
-    often = common_shingles(texts, size, corpus)
-    common_shared = spark.sparkContext.broadcast(often)
     made: dict[int, list[Band]] = {}
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                _, first, keys = text_sets(piece, size)
-                sizes = np.diff(first)
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0)], ["id", "n", "node"])
+        """A row for each text; between them, rows that aren't texts: a shingle as ``node`` and in how many texts it is as ``n``."""
+        rows: list[pa.RecordBatch] = []
+
+        def sets() -> Iterator[np.ndarray]:
+            for batch in batches:
+                for piece in pieces(batch, "text"):
+                    shingles, first, keys = text_sets(piece, size)
+                    sizes = np.diff(first)
+                    columns = [piece.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0), pa.array(np.ones(len(sizes), bool))]
+                    rows.append(pa.RecordBatch.from_arrays(columns, ["id", "n", "node", "is_text"]))
+                    yield shingles
+
+        for shingles, counts in shared_shingles(sets()):
+            kind = rows[0].column(0).type
+            yield from rows
+            rows.clear()
+            columns = [pa.nulls(len(counts), kind), pa.array(counts), pa.array(shingles.view(np.int64)), pa.array(np.zeros(len(counts), bool))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "node", "is_text"])
 
     def index(batches: Iterator[pa.RecordBatch], wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
         """Index entries of each different set, by ``node``."""
@@ -179,12 +190,19 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column:
                     if taken.any():
                         yield pa.RecordBatch.from_arrays([pa.array(entries[taken]), pa.array(keys[owners[taken]])], ["entry", "node"])
 
-    indexed = saved(texts.mapInArrow(measured, f"id {kind}, n long, node long"), "text-sizes")
+    sizes = saved(texts.mapInArrow(measured, f"id {kind}, n long, node long, is_text boolean"), "text-sizes")
+    indexed = sizes.where("is_text").drop("is_text")
+    counts = sizes.where("NOT is_text").select(F.col("node").alias("shingle"), F.col("n").alias("texts"))
+    common_shared = spark.sparkContext.broadcast(common_shingles(counts, corpus))
     found = texts.select("text").mapInArrow(lambda x: index(x, lambda e: np.ones(len(e), bool)), "entry long, node long")
     repeated = found.groupBy("entry").agg(F.count(F.lit(1)).alias("count")).where("count > 1")
     frequent = spark.sparkContext.broadcast(key_bits(repeated, "entry"))
-    entries = texts.select("text").mapInArrow(lambda x: index(x, lambda e: has_bit(frequent.value, e)), "entry long, node long").distinct()
-    return numbered_groups(indexed, linked_sets(texts, entries, size, percent), id_column)
+    entries = saved(texts.select("text").mapInArrow(lambda x: index(x, lambda e: has_bit(frequent.value, e)), "entry long, node long").distinct(), "entries")
+    frequent.destroy()
+    common_shared.destroy()
+    roots = linked_sets(texts, entries, size, percent)
+    discard(entries)
+    return numbered_groups(indexed, roots, id_column)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

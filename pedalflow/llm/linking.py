@@ -9,6 +9,7 @@ that they would have to share, and each of those gets a pivot of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,11 @@ from pedalflow.llm.words import WHITE_SPACE, hash_words, letter_values, mix, pie
 SHINGLES_PER_COUNT = 4
 #: So many sets of a group may be compared with all others of it, and again so many in each further round.
 FEW = 16
-#: Texts in a sample that shows which shingles are common, and in how many of them those are.
-SAMPLE_TEXTS = 10_000
+#: A shingle is common if at least one text in so many has it, and no fewer than ``COMMON_IN`` texts.
+COMMON_SHARE = 1000
 COMMON_IN = 10
+#: A task adds up so many shingles at a time.
+COUNTED = 1 << 20
 
 
 def text_sets(piece: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,17 +64,30 @@ def may_link(left: bytes, right: bytes, n_left: int, n_right: int, percent: int)
     return (100 + percent) * int(np.minimum(a, b).sum()) >= percent * (n_left + n_right)
 
 
-def common_shingles(texts: DataFrame, size: int, total: int) -> np.ndarray:
-    """Shingles that stand in several texts of a sample of ``SAMPLE_TEXTS``, in ascending order."""
+def shared_shingles(sets: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shingles that several of the given sets have, and how many do.
 
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                yield pa.RecordBatch.from_arrays([pa.array(text_sets(piece, size)[0].view(np.int64))], ["shingle"])
+    About ``COUNTED`` shingles are added up at a time. One that stands alone
+    among them is left out there: most shingles of a corpus are in no other text.
+    """
+    held: list[np.ndarray] = []
+    for shingles in chain(sets, [None]):
+        if shingles is not None:
+            held.append(shingles)
+        if held and (shingles is None or sum(map(len, held)) >= COUNTED):
+            values, counts = np.unique(np.concatenate(held), return_counts=True)
+            held = []
+            yield values[counts > 1], counts[counts > 1]
 
-    sample = texts.select("text").sample(min(1.0, SAMPLE_TEXTS / max(total, 1)), 1).mapInArrow(sampled, "shingle long")
-    often = sample.groupBy("shingle").count().where(f"count >= {COMMON_IN}").select("shingle").toArrow().column(0).to_numpy()
-    return np.sort(often.view(np.uint64))
+
+def common_shingles(counts: DataFrame, total: int) -> np.ndarray:
+    """The common shingles of ``total`` texts, in ascending order.
+
+    ``counts`` has the ``shingle`` and ``texts`` of :func:`shared_shingles` from all tasks.
+    """
+    least = max(COMMON_IN, total / COMMON_SHARE)
+    often = counts.groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least)
+    return np.sort(often.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
 
 
 def shared_only(entries: DataFrame, *apart: str) -> DataFrame:
@@ -214,7 +230,7 @@ def linked_sets(texts: DataFrame, entries: DataFrame, size: int, percent: int) -
     ties = now.groupBy("node").agg(F.count(F.lit(1)).alias("ties"))
     now = now.join(ties, "node").withColumn("root", F.col("node"))
     shapes = described(texts, size, now.select("node").distinct(), outline=True)
-    links, roots, ranked, depth = None, None, None, 0
+    roots, ranked, depth = None, None, 0
     while True:
         few = FEW * (1 + depth)
         groups = now.groupBy("entry", "root").agg(F.count(F.lit(1)).alias("sets"), F.max(F.struct("ties", "node", "root")).alias("first"))
@@ -227,8 +243,9 @@ def linked_sets(texts: DataFrame, entries: DataFrame, size: int, percent: int) -
         pairs = pairs.unionByName(large.where("root != first.root").select("node", F.col("first.node").alias("pivot"))).distinct()
         found = _linked_pairs(texts, pairs, shapes, size, percent)
         if roots is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            roots = components(links)
+            # Groups found before are tied to their roots; the links that made them aren't followed again.
+            tied = None if roots is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            roots = components(found if tied is None else found.unionByName(tied))
         now = large.drop("root", "first", "sets", "main").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         now = saved(shared_only(now, "root"), "apart")
         discard(members)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 18
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 #: Bytes that separate words made of ``[^\x20\x09-\x0D]+``.
 WHITE_SPACE = bytes([*range(0x09, 0x0E), 0x20])
@@ -123,7 +123,7 @@ def _cut(raw: np.ndarray, values: np.ndarray, offsets: np.ndarray, at: int, end:
 
 
 def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows, into parts whose texts take a few MB together.
+    """Cut a batch between rows, into parts whose texts take about a MB together.
 
     One text longer than that makes a part of its own.
     """

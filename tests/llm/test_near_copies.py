@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from pedalflow.llm.jaccard_join import similar_texts
+from pedalflow.llm.linking import common_shingles, shared_shingles
 from pedalflow.llm.sketch_groups import near_duplicates, sketches
 
 
@@ -70,3 +71,12 @@ def test_sketches_fill_and_agree_as_often_as_sets_do():
 
 def test_no_texts(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id int, text string")).isEmpty()
+
+
+def test_common_shingles_are_counted_in_all_texts(spark):
+    sets = [np.array([7, 100 + i], np.uint64) for i in range(30)]
+    shingles, counts = next(shared_shingles(iter(sets)))
+    assert shingles.tolist() == [7] and counts.tolist() == [30]
+    parts = spark.createDataFrame([(7, 6), (7, 5), (8, 9), (-1, 12)], "shingle long, texts long")
+    assert common_shingles(parts, 40).tolist() == [7, 2**64 - 1]
+    assert common_shingles(parts, 12_000).tolist() == [2**64 - 1]
