@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions.parsing import parse_int, parse_timestamp
-from pedalflow.operators.quality import kept_rows
+from pedalflow.operators.quality import distinct_trips, kept_rows
 
 
 def daily_extremes(events: DataFrame, keys: list[str]) -> DataFrame:
@@ -58,7 +58,7 @@ def peak_trips_underway(rows: DataFrame) -> DataFrame:
     and never if it ends before it starts. Trips from earlier days count on; a
     day in which no trip is underway has no row.
     """
-    times = kept_rows(rows).distinct().select(parse_timestamp("start_time").alias("start"), parse_timestamp("end_time").alias("end")).where("end > start")
+    times = distinct_trips(rows, start=parse_timestamp("start_time"), end=parse_timestamp("end_time")).where("end > start")
     events = times.select(F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))))
     # One row for each day of the calendar, however many trips there are.
     calendar = Window.orderBy("day")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
 from pedalflow.operators.sweeps import peak_trips_underway, station_daily_stock
+from pedalflow.plans.cleaning import trip_rows
 from pedalflow.schemas import TRIP_ROWS_SCHEMA
 
 
@@ -37,3 +40,10 @@ def test_peaks_count_trips_of_earlier_days(spark):
 def test_stock_covers_the_worst_moment_of_the_day(spark):
     found = {(r[0], r.day.day): tuple(r)[2:] for r in station_daily_stock(trips(spark, *ROWS)).collect()}
     assert found == {(1, 1): (2, 2, 1, 0), (2, 1): (2, 1, 1, 0), (3, 6): (1, 1, 0, 1)}
+
+
+@pytest.mark.parametrize("job", [peak_trips_underway])
+def test_repeats_are_found_without_whole_rows(spark, small, capsys, job):
+    job(trip_rows(spark, small)).explain()
+    shuffled = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("station_name" in line for line in shuffled)
