@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions.parsing import parse_int, parse_timestamp
-from pedalflow.operators.quality import distinct_trips, kept_rows
+from pedalflow.operators.quality import distinct_trips
 
 
 def daily_extremes(events: DataFrame, keys: list[str]) -> DataFrame:
@@ -87,9 +87,11 @@ def station_daily_stock(rows: DataFrame) -> DataFrame:
     """
 
     def move(station: str, time: str, change: int):
-        return F.struct(parse_int(station).alias("station_id"), parse_timestamp(time).alias("at"), F.lit(change).alias("change"))
+        return F.struct(F.col(station).alias("station_id"), F.col(time).alias("at"), F.lit(change).alias("change"))
 
-    moves = kept_rows(rows).distinct().select(F.inline(F.array(move("start_station_id", "start_time", -1), move("end_station_id", "end_time", 1))))
+    places = {"from": parse_int("start_station_id"), "to": parse_int("end_station_id")}
+    trips = distinct_trips(rows, start=parse_timestamp("start_time"), end=parse_timestamp("end_time"), **places)
+    moves = trips.select(F.inline(F.array(move("from", "start", -1), move("to", "end", 1))))
     moves = moves.where("station_id IS NOT NULL")
     return daily_extremes(moves, ["station_id"]).select(
         "station_id",

@@ -42,7 +42,7 @@ def test_stock_covers_the_worst_moment_of_the_day(spark):
     assert found == {(1, 1): (2, 2, 1, 0), (2, 1): (2, 1, 1, 0), (3, 6): (1, 1, 0, 1)}
 
 
-@pytest.mark.parametrize("job", [peak_trips_underway])
+@pytest.mark.parametrize("job", [peak_trips_underway, station_daily_stock])
 def test_repeats_are_found_without_whole_rows(spark, small, capsys, job):
     job(trip_rows(spark, small)).explain()
     shuffled = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
