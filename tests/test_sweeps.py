@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 
+from pedalflow.operators.bikes import bike_relocations
 from pedalflow.operators.sweeps import peak_trips_underway, station_daily_stock
 from pedalflow.plans.cleaning import trip_rows
 from pedalflow.schemas import TRIP_ROWS_SCHEMA
@@ -42,7 +43,7 @@ def test_stock_covers_the_worst_moment_of_the_day(spark):
     assert found == {(1, 1): (2, 2, 1, 0), (2, 1): (2, 1, 1, 0), (3, 6): (1, 1, 0, 1)}
 
 
-@pytest.mark.parametrize("job", [peak_trips_underway, station_daily_stock])
+@pytest.mark.parametrize("job", [bike_relocations, peak_trips_underway, station_daily_stock])
 def test_repeats_are_found_without_whole_rows(spark, small, capsys, job):
     job(trip_rows(spark, small)).explain()
     shuffled = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
