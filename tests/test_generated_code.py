@@ -7,7 +7,8 @@ import re
 import pytest
 
 from pedalflow.operators import cleaning as C
-from pedalflow.plans import cleaning
+from pedalflow.operators import kpis
+from pedalflow.plans import cleaning, indicators
 
 LARGEST = 8000
 
@@ -23,3 +24,9 @@ def test_validity_filter_is_compiled(spark, small, capsys):
     cleaning.filter_valid(spark, small).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert sizes and max(map(int, sizes)) < LARGEST
+
+
+def test_trips_are_counted_without_sorting_them(spark, small, capsys):
+    kpis.partial_counts(indicators.final_trips(spark, small)).explain()
+    first = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate(" in first
