@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm.linking import common_shingles, linked_sets, numbered_groups, shared_shingles, text_sets
+from pedalflow.llm.linking import common_shingles, linked_sets, numbered_groups, repeated, shared_shingles, text_sets, totals
 from pedalflow.llm.tables import discard, has_bit, key_bits, saved
 from pedalflow.llm.words import mix, pieces
 from pedalflow.session import read_table
@@ -190,13 +190,18 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column:
                     if taken.any():
                         yield pa.RecordBatch.from_arrays([pa.array(entries[taken]), pa.array(keys[owners[taken]])], ["entry", "node"])
 
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The entries alone, counted among some texts at a time."""
+        found = index(batches, lambda e: np.ones(len(e), bool))
+        for entries, counts in totals(batch.column(0).to_numpy() for batch in found):
+            yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(counts)], ["entry", "texts"])
+
     sizes = saved(texts.mapInArrow(measured, f"id {kind}, n long, node long, is_text boolean"), "text-sizes")
     indexed = sizes.where("is_text").drop("is_text")
     counts = sizes.where("NOT is_text").select(F.col("node").alias("shingle"), F.col("n").alias("texts"))
     common_shared = spark.sparkContext.broadcast(common_shingles(counts, corpus))
-    found = texts.select("text").mapInArrow(lambda x: index(x, lambda e: np.ones(len(e), bool)), "entry long, node long")
-    repeated = found.groupBy("entry").agg(F.count(F.lit(1)).alias("count")).where("count > 1")
-    frequent = spark.sparkContext.broadcast(key_bits(repeated, "entry"))
+    found = texts.select("text").mapInArrow(listed, "entry long, texts long")
+    frequent = spark.sparkContext.broadcast(key_bits(repeated(found), "entry"))
     entries = saved(texts.select("text").mapInArrow(lambda x: index(x, lambda e: has_bit(frequent.value, e)), "entry long, node long").distinct(), "entries")
     frequent.destroy()
     common_shared.destroy()

@@ -64,20 +64,51 @@ def may_link(left: bytes, right: bytes, n_left: int, n_right: int, percent: int)
     return (100 + percent) * int(np.minimum(a, b).sum()) >= percent * (n_left + n_right)
 
 
+def totals(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Different values and how often each occurs, for about ``COUNTED`` values at a time."""
+    held, size = [], 0
+    for values in chain(parts, [None]):
+        if values is not None:
+            held.append(values)
+            size += len(values)
+        if held and (values is None or size >= COUNTED):
+            yield np.unique(np.concatenate(held), return_counts=True)
+            held, size = [], 0
+
+
 def shared_shingles(sets: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Shingles that several of the given sets have, and how many do.
 
     About ``COUNTED`` shingles are added up at a time. One that stands alone
     among them is left out there: most shingles of a corpus are in no other text.
     """
-    held: list[np.ndarray] = []
-    for shingles in chain(sets, [None]):
-        if shingles is not None:
-            held.append(shingles)
-        if held and (shingles is None or sum(map(len, held)) >= COUNTED):
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            held = []
-            yield values[counts > 1], counts[counts > 1]
+    for values, counts in totals(sets):
+        yield values[counts > 1], counts[counts > 1]
+
+
+def repeated(counts: DataFrame) -> DataFrame:
+    """The keys whose ``texts`` add up to several, and their sums.
+
+    ``counts`` has a 64-bit key and ``texts``, for instance the :func:`totals` of
+    all tasks. Nearly all keys of a corpus stand alone. Sorting them takes less
+    memory than a table of all sums, and Spark can sort on disk.
+    """
+    key = counts.columns[0]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in chain(batches, [None]):
+            keys, texts = (last[:0], held[:0]) if batch is None else (batch.column(i).to_numpy() for i in (0, 1))
+            keys, texts = np.concatenate([last, keys]), np.concatenate([held, texts])
+            if len(keys):
+                starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+                keys, texts = keys[starts], np.add.reduceat(texts, starts)
+                if batch is not None:  # the next batch may go on with the last key
+                    last, held, keys, texts = keys[-1:], texts[-1:], keys[:-1], texts[:-1]
+            several = texts > 1
+            yield pa.RecordBatch.from_arrays([pa.array(keys[several]), pa.array(texts[several])], [key, "texts"])
+
+    return counts.repartition(key).sortWithinPartitions(key).mapInArrow(add, f"{key} long, texts long")
 
 
 def common_shingles(counts: DataFrame, total: int) -> np.ndarray:
@@ -135,7 +166,7 @@ def repeated_shingles(texts: DataFrame, size: int, nodes: DataFrame) -> DataFram
     """
     chosen = nodes.sparkSession.sparkContext.broadcast(key_bits(nodes, "node"))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         seen: set[int] = set()
         for batch in batches:
             for piece in pieces(batch, "text"):
@@ -148,10 +179,13 @@ def repeated_shingles(texts: DataFrame, size: int, nodes: DataFrame) -> DataFram
                     seen.add(key)
                 if len(seen) > 1_000_000:
                     seen.clear()
-                yield pa.RecordBatch.from_arrays([pa.array(shingles[np.repeat(taken, sizes)].view(np.int64))], ["shingle"])
+                yield shingles[np.repeat(taken, sizes)].view(np.int64)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shingles, counts in totals(sets(batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(counts)], ["shingle", "texts"])
 
-    rows = texts.select("text").mapInArrow(apply, "shingle long")
-    found = saved(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shingle-counts")
+    found = saved(repeated(texts.select("text").mapInArrow(counted, "shingle long, texts long")), "shingle-counts")
     chosen.destroy()
     return found
 

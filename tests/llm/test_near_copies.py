@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from pedalflow.llm.jaccard_join import similar_texts
-from pedalflow.llm.linking import common_shingles, shared_shingles
+from pedalflow.llm.linking import common_shingles, repeated, shared_shingles
 from pedalflow.llm.sketch_groups import near_duplicates, sketches
 
 
@@ -80,3 +80,12 @@ def test_common_shingles_are_counted_in_all_texts(spark):
     parts = spark.createDataFrame([(7, 6), (7, 5), (8, 9), (-1, 12)], "shingle long, texts long")
     assert common_shingles(parts, 40).tolist() == [7, 2**64 - 1]
     assert common_shingles(parts, 12_000).tolist() == [2**64 - 1]
+
+
+def test_repeated_keys_are_added_up_without_a_table_of_all(spark):
+    keys = spark.range(-20_000, 20_000, numPartitions=3).selectExpr("id AS entry", "1L AS texts")
+    more = keys.where("entry % 7 = 0").selectExpr("entry", "2L AS texts")
+    found = repeated(keys.unionByName(more).unionByName(more))
+    assert sorted(map(tuple, found.collect())) == [(i, 5) for i in range(-20_000, 20_000) if i % 7 == 0]
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert repeated(keys.limit(0)).isEmpty()
