@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pedalflow.llm import tables
 from pedalflow.llm.jaccard_join import similar_texts
 from pedalflow.llm.linking import common_shingles, repeated, shared_shingles
 from pedalflow.llm.sketch_groups import near_duplicates, sketches
@@ -89,3 +90,14 @@ def test_repeated_keys_are_added_up_without_a_table_of_all(spark):
     assert sorted(map(tuple, found.collect())) == [(i, 5) for i in range(-20_000, 20_000) if i % 7 == 0]
     assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
     assert repeated(keys.limit(0)).isEmpty()
+
+
+def test_settled_groups_are_stored_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tables, "saved", lambda df, name: stored.append(name) or df.localCheckpoint())
+    star = spark.createDataFrame([(1, n) for n in range(2, 30)] + [(40, 41), (50, 50)], "a long, b long")
+    found = {r.node: r.root for r in tables.components(star).collect()}
+    assert found == {**dict.fromkeys(range(1, 30), 1), 40: 40, 41: 40}
+    assert len(stored) == 1
+    chain = spark.createDataFrame([(n, n + 1) for n in range(20)], "a long, b long")
+    assert {r.node: r.root for r in tables.components(chain).collect()} == dict.fromkeys(range(21), 0)
