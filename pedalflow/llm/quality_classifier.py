@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pedalflow.llm.words import WHITE_SPACE, hash_words, letter_values, pieces
 from pedalflow.session import read_table
@@ -125,16 +124,18 @@ def train(documents: DataFrame, labels: DataFrame, label_column: str = "quality"
 
 
 def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Score every text: the id (of any type) and ``score``. A null text is scored like an empty one."""
+    """Score every text: the id (of any type) and ``score``. A null text is scored like an empty one.
+
+    Only the texts are handed to Python, so an id may be a whole row.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces(batch, "text"):
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([shared.value.score(x) for x in ngram_sets(part.column(1))], pa.float64())], ["id", "score"])
+    @F.arrow_udf("double")
+    def chance(texts: pa.Array) -> pa.Array:
+        parts = pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+        return pa.array([shared.value.score(x) for part in parts for x in ngram_sets(part.column(0))], pa.float64())
 
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    return texts.mapInArrow(apply, T.StructType([texts.schema["id"], T.StructField("score", T.DoubleType())])).withColumnRenamed("id", id_column)
+    return documents.select(id_column, chance(F.col(text_column).cast("string")).alias("score"))
 
 
 def held_out(id_column: str = "doc_id"):

@@ -124,6 +124,15 @@ def test_classifier_with_odd_rows(spark, texts):
         assert len(found) == len(texts) and all(0 <= r.score <= 1 for r in found)
 
 
+def test_scoring_leaves_all_but_the_texts_in_spark(spark, texts):
+    rows = spark.createDataFrame(texts, COLUMNS)
+    model = train(rows, spark.createDataFrame([(9002, 0), (9004, 1)], "doc_id int, quality int"))
+    # Calendar intervals can't be sent to Python.
+    whole = rows.select(F.struct("doc_id", F.expr("make_interval(0, 1, 0, doc_id)").alias("age"), "text").alias("row"), "text")
+    kept = score(whole, model, "row").where("score >= 0").select("row.doc_id", "row.text")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, rows.select("doc_id", "text").collect()))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], COLUMNS)
     items = spark.createDataFrame([], "item_id string, text string")
